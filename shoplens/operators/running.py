@@ -62,7 +62,7 @@ def running_profile(clicks: DataFrame, bucket_width: int | None = None) -> DataF
     """Per user at each click: previous click, clicks so far and the first URL."""
     scanned = with_previous(clicks, ["user_name"], ["ts_ms", "seq"], ["seq", "url"], 1,
                             bucket_width, firsts=["url"])
-    prev = F.element_at(F.col("_prev"), -1)
+    prev = F.try_element_at(F.col("_prev"), F.lit(-1))
     return scanned.select(
         "seq", "user_name", F.when(F.size("_prev") > 0, prev["seq"]).alias("prev_seq"),
         F.when(F.size("_prev") > 0, prev["url"]).alias("prev_url"),
@@ -73,7 +73,7 @@ def expiring_previous(clicks: DataFrame, idle_ms: int = 3600000,
                       bucket_width: int | None = None) -> DataFrame:
     """The user's previous click, forgotten once ``idle_ms`` of event time has passed."""
     scanned = with_previous(clicks, ["user_name"], ["ts_ms", "seq"], ["seq", "ts_ms"], 1, bucket_width)
-    prev = F.element_at(F.col("_prev"), -1)
+    prev = F.try_element_at(F.col("_prev"), F.lit(-1))
     alive = (F.size("_prev") > 0) & ((F.col("ts_ms") - prev["ts_ms"]) < F.lit(idle_ms))
     return scanned.select("seq", "user_name", F.when(alive, prev["seq"]).alias("prev_seq"),
                           F.when(alive, prev["ts_ms"]).alias("prev_ts_ms"))
@@ -170,7 +170,7 @@ def periodic_counts(clicks: DataFrame, interval_ms: int = 10000,
     The count at a fire is the running count of the last row at or before it.
     """
     scanned = with_previous(clicks, ["user_name"], ["ts_ms", "seq"], ["ts_ms"], 1, bucket_width)
-    prev_ts = F.element_at(F.col("_prev"), -1)["ts_ms"]
+    prev_ts = F.try_element_at(F.col("_prev"), F.lit(-1))["ts_ms"]
     starts = scanned.withColumn(
         "_starts", F.when((F.size("_prev") == 0) | (F.col("ts_ms") - prev_ts > interval_ms), 1).otherwise(0))
     # Session id: the running number of session starts, from a second bucketed scan.
