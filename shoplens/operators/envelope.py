@@ -125,14 +125,17 @@ def browse_body(df: DataFrame) -> Column:
     return F.to_json(F.struct(*parts))
 
 
+def envelope_text(visits: DataFrame, receive_ts: str = "kafka_ts") -> Column:
+    """Envelope JSON with count 1, the receive time in ms under ``timeStamp`` and the body."""
+    return F.to_json(F.struct(
+        F.lit(1).alias("count"),
+        F.unix_millis(F.col(receive_ts)).alias("timeStamp"),
+        browse_body(visits).alias("message")))
+
+
 def wrap_envelopes(visits: DataFrame, receive_ts: str = "kafka_ts") -> DataFrame:
     """Wrap each browse body in an envelope with count 1 and the receive time.
 
-    The receive time is ``receive_ts`` truncated to milliseconds and is written
-    under ``timeStamp``.
+    The receive time is ``receive_ts`` truncated to milliseconds.
     """
-    envelope = F.to_json(F.struct(
-        F.lit(1).alias("count"),
-        F.unix_millis(F.col(receive_ts)).alias("timeStamp"),
-        browse_body(visits).alias("message")))
-    return visits.select("kafka_partition", "kafka_offset", envelope.alias("envelope"))
+    return visits.select("kafka_partition", "kafka_offset", envelope_text(visits, receive_ts).alias("envelope"))
