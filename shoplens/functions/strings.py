@@ -15,34 +15,36 @@ def utf16_length(text: Column) -> Column:
 
 
 def java_string_hash(text: Column) -> Column:
-    """Java's ``String.hashCode``: h = 31 * h + unit over UTF-16 units, as signed int.
+    """Java's ``String.hashCode``: h = 31 * h + unit over UTF-16 units, as a signed int.
 
-    Built from native expressions: the text is encoded as UTF-16BE, each unit is
-    read from four hex digits and folded with ``aggregate``.
+    Built from native expressions in one linear pass: the text is cut into code
+    points once, and a code point outside the basic plane contributes its two
+    surrogate units.
     """
-    hexed = F.hex(F.encode(text, "UTF-16BE"))
-    units = (F.length(hexed) / F.lit(4)).cast("int")
-    idx = F.sequence(F.lit(0), units - F.lit(1))
-    folded = F.aggregate(
-        idx, F.lit(0).cast("bigint"),
-        lambda h, i: F.pmod(
-            h * F.lit(31) + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"),
-            F.lit(_TWO_32)))
+    cps = F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), lambda c: F.ascii(c).cast("bigint"))
+
+    def step(h, cp):
+        hi = F.lit(0xD800) + F.shiftright(cp - F.lit(0x10000), 10)
+        lo = F.lit(0xDC00) + (cp - F.lit(0x10000)).bitwiseAND(F.lit(0x3FF))
+        pair = F.pmod(F.pmod(h * F.lit(31) + hi, F.lit(_TWO_32)) * F.lit(31) + lo, F.lit(_TWO_32))
+        return F.when(cp > F.lit(0xFFFF), pair).otherwise(F.pmod(h * F.lit(31) + cp, F.lit(_TWO_32)))
+
+    folded = F.aggregate(cps, F.lit(0).cast("bigint"), step)
     signed = F.when(folded >= F.lit(_TWO_31), folded - F.lit(_TWO_32)).otherwise(folded)
-    return (F.when(text.isNull(), F.lit(None))
-            .when(units == 0, F.lit(0))
-            .otherwise(signed)).cast("int")
+    return F.when(text.isNull(), F.lit(None)).otherwise(signed).cast("int")
 
 
 # SQL bodies of the functions registered by name; they mirror the column forms above.
 STRING_HASH_SQL_BODY = """
 CASE WHEN s IS NULL THEN NULL
-     WHEN octet_length(encode(s, 'UTF-16BE')) = 0 THEN 0
      ELSE CAST((
        aggregate(
-         sequence(0, CAST(octet_length(encode(s, 'UTF-16BE')) / 2 AS INT) - 1),
+         transform(regexp_extract_all(s, '(?s).', 0), c -> CAST(ascii(c) AS BIGINT)),
          CAST(0 AS BIGINT),
-         (h, i) -> pmod(h * 31 + CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT), 4294967296)
+         (h, cp) -> CASE WHEN cp > 65535
+                         THEN pmod(pmod(h * 31 + 55296 + shiftright(cp - 65536, 10), 4294967296) * 31
+                                   + 56320 + ((cp - 65536) & 1023), 4294967296)
+                         ELSE pmod(h * 31 + cp, 4294967296) END
        ) + 2147483648) % 4294967296 - 2147483648 AS INT)
 END
 """

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import with_evaluated
+
 # Browse event fields: wire name, column name, kind.
 BROWSE_FIELDS = [
     ("channelID", "channel_id", "id"),
@@ -50,15 +52,13 @@ def parse_envelopes(raw: DataFrame) -> DataFrame:
     Keeps the position columns, ``kafka_ts`` and ``value`` and adds the typed
     visit columns (null where invalid).
     """
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
-    staged = raw.withColumn("_env", env)
+    staged = with_evaluated(raw, _env=F.from_json(F.col("value"), ENVELOPE_SCHEMA))
     count_txt = F.col("_env.count")
     time_txt = F.coalesce(F.col("_env.timeStamp"), F.col("_env.timestemp"))
-    staged = (staged
-              .withColumn("_count", count_txt)
-              .withColumn("_time", time_txt)
-              .withColumn("_msg", F.col("_env.message"))
-              .withColumn("_evt", F.from_json(F.col("_msg"), EVENT_SCHEMA)))
+    staged = with_evaluated(
+        staged.withColumn("_count", count_txt).withColumn("_time", time_txt)
+        .withColumn("_msg", F.col("_env.message")),
+        _evt=F.from_json(F.col("_env.message"), EVENT_SCHEMA))
 
     checks: list[tuple[Column, str]] = [
         (F.col("value").isNull(), "null value"),
