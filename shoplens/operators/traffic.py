@@ -120,13 +120,21 @@ def metric_row_keys(region: DataFrame, network: DataFrame, browser: DataFrame) -
     return r.unionByName(n).unionByName(b)
 
 
-def all_metrics(expanded: DataFrame) -> DataFrame:
+def all_metrics(expanded: DataFrame, measures: str = "all") -> DataFrame:
     """All six metrics as long serving rows ``(metric, row_key, measure, value)``.
 
     Each expanded visit row is fanned out once more to the four dimension sets
     (channel, region, network, browser); one aggregation computes every
     measure, and the all-time channel totals are folded from the monthly rows.
+
+    ``measures`` selects what the rows contribute: ``"volume"`` counts views
+    and visits only (visitor measures are emitted as 0, so every group with a
+    visit has all its rows), ``"visitors"`` counts first-in-period, new and old
+    visitors only; ``"all"`` both.  Streams add the two parts from different
+    inputs.
     """
+    volume = measures in ("all", "volume")
+    visitors = measures in ("all", "visitors")
     null = F.lit(None).cast("string")
     sets = F.array(
         F.struct(F.lit("channel").alias("dset"), F.col("channel_id").cast("string").alias("d1"),
@@ -137,35 +145,44 @@ def all_metrics(expanded: DataFrame) -> DataFrame:
                  null.alias("d2"), null.alias("d3"), null.alias("d4")),
         F.struct(F.lit("browser").alias("dset"), F.col("browser").alias("d1"),
                  null.alias("d2"), null.alias("d3"), null.alias("d4")))
-    m = _measures()
+    zero = F.lit(0).cast("bigint")
+    first = F.col("is_first") if visitors else F.lit(False)
+    new = F.col("is_new") if visitors else F.lit(False)
     agg = (expanded.select("grain", "period", "count", "is_first", "is_new", F.inline(sets))
            .groupBy("dset", "grain", "period", "d1", "d2", "d3", "d4")
-           .agg(m["pv_sum"].alias("pv_sum"), m["rows"].alias("rows"), m["uv"].alias("uv"),
-                m["new_users"].alias("new"), m["old_users"].alias("old")))
+           .agg((F.sum(F.col("count").cast("bigint")) if volume else zero).alias("pv_sum"),
+                (F.count(F.lit(1)) if volume else zero).alias("rows"),
+                F.count_if(first).alias("uv"), F.count_if(new).alias("new"),
+                F.count_if(first & ~new).alias("old")))
 
     def long(metric, key, pairs):
         return F.struct(F.lit(metric).alias("metric"), key.alias("row_key"),
                         F.array(*[F.struct(F.lit(n).alias("measure"), v.alias("value"))
                                   for n, v in pairs]).alias("vals"))
 
+    def vol(pairs):
+        return pairs if volume else [(n, v) for n, v in pairs if n in ("uv", "new", "old")]
+
     ch = F.col("dset") == "channel"
-    per_metric = agg.select(F.explode(F.array(
+    metric_rows = [
         F.when(ch, long("pv_uv", K.channel_period_key("d1", "period"),
-                        [("pv", F.col("pv_sum")), ("uv", F.col("uv"))])),
+                        vol([("pv", F.col("pv_sum")), ("uv", F.col("uv"))]))),
         F.when(ch, long("freshness", K.channel_period_key("d1", "period"),
-                        [("new", F.col("new")), ("old", F.col("old"))])),
-        F.when(ch & (F.col("grain") == "month"),
-               long("hot", K.channel_key("d1"), [("hot", F.col("pv_sum"))])),
+                        vol([("new", F.col("new")), ("old", F.col("old"))]))),
         F.when(F.col("dset") == "region",
                long("region", K.region_key("d1", "period", "d2", "d3", "d4"),
-                    [("pv", F.col("rows")), ("uv", F.col("uv")), ("new", F.col("new")),
-                     ("old", F.col("old"))])),
+                    vol([("pv", F.col("rows")), ("uv", F.col("uv")), ("new", F.col("new")),
+                         ("old", F.col("old"))]))),
         F.when(F.col("dset") == "network",
                long("network", K.network_key("period", "d1"),
-                    [("count", F.col("rows")), ("new", F.col("new")), ("old", F.col("old"))])),
+                    vol([("count", F.col("rows")), ("new", F.col("new")), ("old", F.col("old"))]))),
         F.when(F.col("dset") == "browser",
                long("browser", K.browser_key("period", "d1"),
-                    [("count", F.col("rows")), ("new", F.col("new")), ("old", F.col("old"))])),
-    )).alias("m")).where(F.col("m").isNotNull())
+                    vol([("count", F.col("rows")), ("new", F.col("new")), ("old", F.col("old"))]))),
+    ]
+    if volume:
+        metric_rows.append(F.when(ch & (F.col("grain") == "month"),
+                                  long("hot", K.channel_key("d1"), [("hot", F.col("pv_sum"))])))
+    per_metric = agg.select(F.explode(F.array(*metric_rows)).alias("m")).where(F.col("m").isNotNull())
     rows = per_metric.select("m.metric", "m.row_key", F.inline("m.vals"))
     return rows.groupBy("metric", "row_key", "measure").agg(F.sum("value").alias("value"))
