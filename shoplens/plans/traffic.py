@@ -243,6 +243,9 @@ SELECT 'network', grain, period, network, period || '_' || network FROM network
 UNION ALL
 SELECT 'browser', grain, period, browser, period || ':' || browser FROM browser"""
 
+VISITOR_FIRST_LAST_SQL = "WITH " + VALID_VISITS_CTE + """
+SELECT user_id, min(event_time) AS first_visit, max(event_time) AS last_visit FROM visits GROUP BY user_id"""
+
 TRAFFIC_SERVING_ROWS_SQL = "WITH " + VALID_VISITS_CTE + """
 , longrows AS (
   SELECT 'hot' AS metric, CAST(channel_id AS VARCHAR) AS row_key, 'hot' AS measure,
