@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import with_evaluated
+from ..sources.tables import spread
 
 # Browse event fields: wire name, column name, kind.
 BROWSE_FIELDS = [
@@ -104,7 +105,7 @@ def decode_envelopes(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Da
     other record.  Landing is at-least-once, so copies of a record (same
     partition and offset) are collapsed when ``dedupe`` is set.
     """
-    parsed = parse_envelopes(raw)
+    parsed = parse_envelopes(spread(raw))
     visits = parsed.where(F.col("reason").isNull()).select(*VISIT_COLUMNS, "kafka_ts")
     quarantine = parsed.where(F.col("reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "value", "reason")

@@ -49,11 +49,16 @@ def bucket_of(order_col: str, low: int, width: int) -> Column:
 
 
 def auto_bucket(df: DataFrame, order_col: str, width: int | None = None,
-                target_rows: int = DEFAULT_TARGET_ROWS) -> Column:
-    """Bucket column for ``order_col``: a fixed ``width`` or one sized from the data."""
+                target_rows: int = DEFAULT_TARGET_ROWS, source: DataFrame | None = None) -> Column:
+    """Bucket column for ``order_col``: a fixed ``width`` or one sized from the data.
+
+    ``source`` is a cheaper frame with the same ``order_col`` values (usually
+    the scanned table) to size buckets from, so a derived ``df`` is not
+    computed twice.
+    """
     if width:
         return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
-    low, w = bucket_spec(df, order_col, target_rows)
+    low, w = bucket_spec(source if source is not None else df, order_col, target_rows)
     return bucket_of(order_col, low, w)
 
 
@@ -140,7 +145,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
 
 def prefix_max(df: DataFrame, order_col: str, value: Column, out_col: str, *,
                inclusive: bool = False, width: int | None = None,
-               target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+               target_rows: int = DEFAULT_TARGET_ROWS, source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the maximum of ``value`` over all rows before this one in
     ``order_col`` order (this row too when ``inclusive``); null when there are none.
 
@@ -148,7 +153,7 @@ def prefix_max(df: DataFrame, order_col: str, value: Column, out_col: str, *,
     """
     b = "_pbkt"
     if width is None:
-        low, width = bucket_spec(df, order_col, target_rows)
+        low, width = bucket_spec(source if source is not None else df, order_col, target_rows)
     else:
         low = 0
     base = df.withColumn(b, bucket_of(order_col, low, width)).withColumn("_pval", value)

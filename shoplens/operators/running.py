@@ -44,7 +44,8 @@ def running_leader(clicks: DataFrame, key: str = "user_name", order: str = "seq"
     """
     counted = running_count(clicks, [key], [order], "n", bucket_width)
     best = F.struct(F.col("n").alias("n"), F.col(order).alias("s"), F.col(key).alias("k"))
-    led = prefix_max(counted, order, best, "_best", inclusive=True)
+    led = prefix_max(counted, order, best, "_best", inclusive=True, width=bucket_width,
+                     source=clicks.select(order))
     return led.select(order, F.col("_best.k").alias("leader"),
                       F.col("_best.n").cast("bigint").alias("leader_clicks"))
 
@@ -175,7 +176,7 @@ def periodic_counts(clicks: DataFrame, interval_ms: int = 10000,
         "_starts", F.when((F.size("_prev") == 0) | (F.col("ts_ms") - prev_ts > interval_ms), 1).otherwise(0))
     # Session id: the running number of session starts, from a second bucketed scan.
     staged = starts.select("user_name", "ts_ms", "seq", "_n", "_starts")
-    bucket = auto_bucket(staged, "ts_ms", bucket_width)
+    bucket = auto_bucket(staged, "ts_ms", bucket_width, source=clicks.select("ts_ms"))
     sess = keyed_scan(staged.withColumnRenamed("_n", "_count"), ["user_name"], ["ts_ms", "seq"],
                       bucket, sums=["_starts"])
     rows = sess.select("user_name", F.col("_sum__starts").alias("_session"), "ts_ms", "seq",

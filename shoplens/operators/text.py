@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.strings import java_string_hash, utf16_length
 from ..functions.timekeys import java_split
+from ..sources.tables import spread
 from .ordered import auto_bucket, keyed_scan
 
 
@@ -49,7 +50,7 @@ def url_pieces(clicks: DataFrame, url: str = "url") -> DataFrame:
 
 
 def url_hashes(clicks: DataFrame, url: str = "url") -> DataFrame:
-    return clicks.select("seq", url, java_string_hash(F.col(url)).alias("url_hash"))
+    return spread(clicks).select("seq", url, java_string_hash(F.col(url)).alias("url_hash"))
 
 
 class UrlLengthMapper:

@@ -102,22 +102,28 @@ def channel_uv_sketch(visits: DataFrame, time: str = "event_time", lg_k: int = 1
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users")))
 
 
-def metric_row_keys(region: DataFrame, network: DataFrame, browser: DataFrame) -> DataFrame:
-    """Serving row keys of the region, network and browser metrics, one per input row.
+def metric_row_keys(expanded: DataFrame) -> DataFrame:
+    """Serving row keys of the region, network and browser metrics, one per metric row.
 
-    ``dims`` lists the row's dimension values joined by '|', for reading.
+    One pass: each expanded visit is fanned out to the three dimension sets
+    and the distinct groups are the metric rows.  ``dims`` lists the row's
+    dimension values joined by '|', for reading.
     """
-    r = region.select(
-        F.lit("region").alias("metric"), "grain", "period",
-        F.concat_ws("|", F.col("channel_id").cast("string"), "country", "province", "city").alias("dims"),
-        K.region_key("channel_id", "period", "country", "province", "city").alias("row_key"))
-    n = network.select(
-        F.lit("network").alias("metric"), "grain", "period", F.col("network").alias("dims"),
-        K.network_key("period", "network").alias("row_key"))
-    b = browser.select(
-        F.lit("browser").alias("metric"), "grain", "period", F.col("browser").alias("dims"),
-        K.browser_key("period", "browser").alias("row_key"))
-    return r.unionByName(n).unionByName(b)
+    null = F.lit(None).cast("string")
+    sets = F.array(
+        F.struct(F.lit("region").alias("metric"), F.col("channel_id").cast("string").alias("d1"),
+                 F.col("country").alias("d2"), F.col("province").alias("d3"), F.col("city").alias("d4")),
+        F.struct(F.lit("network").alias("metric"), F.col("network").alias("d1"),
+                 null.alias("d2"), null.alias("d3"), null.alias("d4")),
+        F.struct(F.lit("browser").alias("metric"), F.col("browser").alias("d1"),
+                 null.alias("d2"), null.alias("d3"), null.alias("d4")))
+    groups = expanded.select("grain", "period", F.inline(sets)).distinct()
+    region = F.col("metric") == "region"
+    dims = F.when(region, F.concat_ws("|", "d1", "d2", "d3", "d4")).otherwise(F.col("d1"))
+    key = (F.when(region, K.region_key("d1", "period", "d2", "d3", "d4"))
+           .when(F.col("metric") == "network", K.network_key("period", "d1"))
+           .otherwise(K.browser_key("period", "d1")))
+    return groups.select("metric", "grain", "period", dims.alias("dims"), key.alias("row_key"))
 
 
 def all_metrics(expanded: DataFrame, measures: str = "all") -> DataFrame:

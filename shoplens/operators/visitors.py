@@ -7,8 +7,11 @@ order, falls in the same UTC period.
 Plan: one partial aggregation per (user, hour) keeps the earliest visit of
 each hour; windows over that small table (at most one row per user and hour)
 decide the day, month and first-ever flags; one join on (user, hour) brings
-the flags back.  No window runs over raw visits, so a very active user is
-spread over as many tasks as it has active hours.
+the flags back (a broadcast when adaptive execution measures the table as
+small, else a sort-merge join whose partitioning later steps reuse).  No
+window runs over raw visits, so a very active user is spread over as many
+tasks as it has active hours.  Both branches read the visits; jobs that run
+many reports decode once into a visits table and read that.
 """
 
 from __future__ import annotations
@@ -23,7 +26,12 @@ FLAG_COLUMNS = ["is_new", "first_in_hour", "first_in_day", "first_in_month"]
 
 def visitor_flags(visits: DataFrame, user: str = "user_id", time: str = "event_time",
                   tiebreak: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
-    """Add ``is_new``, ``first_in_hour/day/month``, ``first_visit`` and ``last_visit``."""
+    """Add ``is_new``, ``first_in_hour/day/month``, ``first_visit`` and ``last_visit``.
+
+    Also keeps ``_hour``: the output is partitioned by (user, ``_hour``), so a
+    later de-duplication on (user, ``_hour``, position) needs no shuffle.
+    Rows without a user are not flagged.
+    """
     order_key = F.struct(F.col(time).alias("t"), *[F.col(c).alias(c) for c in tiebreak])
     staged = visits.withColumn("_hour", F.date_trunc("hour", F.col(time))).withColumn("_k", order_key)
     hours = staged.groupBy(user, "_hour").agg(
@@ -38,15 +46,15 @@ def visitor_flags(visits: DataFrame, user: str = "user_id", time: str = "event_t
         (F.col("_hk") == F.min("_hk").over(by_user)).alias("_user_first"),
         F.min("_hmin").over(by_user).alias("first_visit"),
         F.max("_hmax").over(by_user).alias("last_visit"))
-    joined = staged.join(
-        hours, (staged[user].eqNullSafe(hours["_fu"])) & (staged["_hour"] == hours["_fh"]), "inner")
+    hours = hours.withColumnRenamed("_fu", user).withColumnRenamed("_fh", "_hour")
+    joined = staged.join(hours, [user, "_hour"], "inner")
     first_hour = F.col("_k") == F.col("_hk")
     return (joined
             .withColumn("first_in_hour", first_hour)
             .withColumn("first_in_day", first_hour & F.col("_day_first"))
             .withColumn("first_in_month", first_hour & F.col("_month_first"))
             .withColumn("is_new", first_hour & F.col("_user_first"))
-            .drop("_hour", "_k", "_fu", "_fh", "_hk", "_day_first", "_month_first", "_user_first"))
+            .drop("_k", "_hk", "_day_first", "_month_first", "_user_first"))
 
 
 def expand_grains(flagged: DataFrame, time: str = "event_time") -> DataFrame:

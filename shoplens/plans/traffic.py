@@ -27,8 +27,10 @@ def browse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagged_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded visits with site-wide visitor flags, computed once for all metrics."""
-    visits, _ = E.decode_envelopes(read_table(spark, tables_dir, BROWSE_TABLE), dedupe=True)
-    return V.visitor_flags(visits)
+    visits, _ = E.decode_envelopes(read_table(spark, tables_dir, BROWSE_TABLE), dedupe=False)
+    flagged = V.visitor_flags(visits)
+    # Landing copies share user, hour and position: removing them here reuses the join's partitioning.
+    return flagged.dropDuplicates(["user_id", "_hour", "kafka_partition", "kafka_offset"]).drop("_hour")
 
 
 def visitor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +105,7 @@ def traffic_serving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = grain_rows(spark, tables_dir)
-    return T.metric_row_keys(T.channel_region(g), T.network_stats(g), T.browser_stats(g))
+    return T.metric_row_keys(grain_rows(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------

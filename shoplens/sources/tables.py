@@ -12,3 +12,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landing table; Catalyst pushes filters and column pruning into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy parsing.
+
+    A file with one row group is read by one task; when an input has fewer
+    partitions than the cluster has cores, a round-robin repartition lets the
+    parsing run in parallel.  Large inputs already have many partitions and are
+    left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
