@@ -38,13 +38,14 @@ def landing_records(landing: DataFrame) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None,
-                   dedupe_within: str | None = "2 hours") -> DataFrame:
+                   dedupe_within: str | None = None) -> DataFrame:
     """A landing folder as a stream of new files.
 
     File positions are kept in the query checkpoint, so a restarted query reads
-    each file once.  Copies of a record arrive close together, so they are
-    dropped within a bounded watermark on the broker time instead of with
-    unbounded state.
+    each file once.  With ``dedupe_within``, copies of a record are dropped
+    within a watermark on the broker time (bounded state), at the price of
+    dropping records that land later than that; by default copies are kept
+    and collapsed downstream by position.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:

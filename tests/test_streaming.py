@@ -95,3 +95,45 @@ def test_running_word_counts_stream(spark, small_dir, scratch):
     job.process(lines.where((F.col("line_id") > cut[1]) & (F.col("line_id") <= cut[2])), 1)
     expected = LP.running_word_occurrences(spark, small_dir).where(F.col("line_id") > 0)
     assert sorted(spark_rows(job.read())[1]) == sorted(spark_rows(expected)[1])
+
+
+def test_topic_copy_resumes_without_repeats(spark, small_dir, scratch):
+    from shoplens.streaming.state import copy_topic
+    from shoplens.streaming.traffic import LANDING_SCHEMA
+    raw = read_table(spark, small_dir, "browse_messages")
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    halves = [raw.where(F.col("kafka_offset") % 2 == k) for k in (0, 1)]
+    halves[0].coalesce(1).write.parquet(os.path.join(landing, "a"))
+    copy_topic(spark, os.path.join(landing, "*"), LANDING_SCHEMA, out, ck).awaitTermination()
+    halves[1].coalesce(1).write.parquet(os.path.join(landing, "b"))
+    copy_topic(spark, os.path.join(landing, "*"), LANDING_SCHEMA, out, ck).awaitTermination()
+    copied = spark.read.parquet(out)
+    assert copied.count() == raw.count()
+    from shoplens.sources.topics import landing_records
+    assert landing_records(copied).count() == raw.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_rolling_text_stream_restart(spark, small_dir, scratch):
+    from shoplens.functions.render import render_click
+    from shoplens.sinks.files import stream_text_lines
+    from shoplens.sources.files import read_lines
+    from shoplens.streaming.clicks import read_clicks
+    c = read_table(spark, small_dir, "click_events")
+    landing = os.path.join(scratch, "clicks")
+    c.where("seq % 2 = 0").coalesce(1).write.parquet(os.path.join(landing, "a"))
+    out, ck = os.path.join(scratch, "lines"), os.path.join(scratch, "ck")
+
+    def run():
+        lines = read_clicks(spark, os.path.join(landing, "*")).select(
+            render_click(F.col("user_name"), F.col("url"), F.col("ts_ms")).alias("line"))
+        q = stream_text_lines(lines, out, ck, max_rows=1000)
+        q.processAllAvailable()
+        q.stop()
+
+    run()
+    c.where("seq % 2 = 1").coalesce(1).write.parquet(os.path.join(landing, "b"))
+    run()
+    run()
+    got = read_lines(spark, out).select(F.col("value").alias("line"))
+    expected = c.select(render_click(F.col("user_name"), F.col("url"), F.col("ts_ms")).alias("line"))
+    assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in expected.collect())
