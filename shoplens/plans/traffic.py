@@ -291,3 +291,37 @@ TRAFFIC_SERVING_ROWS_SQL = "WITH " + VALID_VISITS_CTE + """
        LATERAL (SELECT 'count' AS measure, c AS value UNION ALL SELECT 'new', n UNION ALL SELECT 'old', o) m)
 SELECT metric, row_key, measure, CAST(sum(value) AS BIGINT) AS value
 FROM longrows GROUP BY metric, row_key, measure"""
+
+
+# ---------------------------------------------------------------------------
+# Decode once, report many times.
+
+def write_decoded_visits(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Decode and flag the browse topic once and store the result for all reports.
+
+    Writes ``visits`` (flagged, deduplicated, partitioned by UTC day) and
+    ``quarantine`` below ``out_dir``.  Every report then reads only the columns
+    it needs from the stored visits instead of parsing JSON again.
+    """
+    raw = read_table(spark, tables_dir, BROWSE_TABLE)
+    visits, quarantine = E.decode_envelopes(raw, dedupe=False)
+    flagged = (V.visitor_flags(visits)
+               .dropDuplicates(["user_id", "_hour", "kafka_partition", "kafka_offset"]).drop("_hour"))
+    (flagged.withColumn("day", F.date_format("event_time", "yyyy-MM-dd"))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/visits"))
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
+
+def reports_from_decoded(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The traffic reports over visits stored by ``write_decoded_visits``."""
+    flagged = spark.read.parquet(f"{out_dir}/visits").drop("day")
+    g = V.expand_grains(flagged)
+    return {
+        "channel_hot": T.channel_hot(flagged),
+        "channel_pv_uv": T.channel_pv_uv(g),
+        "channel_freshness": T.channel_freshness(g),
+        "channel_region": T.channel_region(g),
+        "network": T.network_stats(g),
+        "browser": T.browser_stats(g),
+        "serving_rows": T.all_metrics(g),
+    }

@@ -124,3 +124,12 @@ def test_no_window_without_partitioning_over_raw_rows(spark, small_dir):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Window [max(_pval#" in plan or "Window [max(" in plan
     assert "BroadcastHint" in plan or "broadcast" in plan.lower()
+
+
+def test_reports_from_decoded_visits_equal_direct_reports(spark, small_dir, scratch):
+    TP.write_decoded_visits(spark, small_dir, scratch)
+    reports = TP.reports_from_decoded(spark, scratch)
+    from shoplens.testing.compare import spark_rows
+    for name, direct in [("channel_pv_uv", TP.channel_pv_uv_report), ("serving_rows", TP.traffic_serving_rows),
+                         ("network", TP.network_report)]:
+        assert sorted(spark_rows(reports[name])[1]) == sorted(spark_rows(direct(spark, small_dir))[1])
