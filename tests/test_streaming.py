@@ -137,3 +137,61 @@ def test_rolling_text_stream_restart(spark, small_dir, scratch):
     got = read_lines(spark, out).select(F.col("value").alias("line"))
     expected = c.select(render_click(F.col("user_name"), F.col("url"), F.col("ts_ms")).alias("line"))
     assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in expected.collect())
+
+
+def _stream_of(spark, df, folder, parts=2, far=10 ** 7):
+    """Write ``df`` as ``parts`` files, rows at or after ``far`` in a last file, and
+    return a file stream over them in that order."""
+    time_col = [c for c in df.columns if c.endswith("_ms")][0]
+    last = F.col(time_col) >= far
+    staged = df.where(~last).withColumn("_p", F.pmod(F.col(df.columns[0]), F.lit(parts)))
+    for k in range(parts):
+        staged.where(F.col("_p") == k).drop("_p").coalesce(1).write.parquet(os.path.join(folder, f"f{k}"))
+    df.where(last).coalesce(1).write.parquet(os.path.join(folder, f"f{parts}"))
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
+
+
+def _run_to_memory(df, name, checkpoint):
+    q = (df.writeStream.outputMode("append").format("memory").queryName(name)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def test_stream_joins_equal_batch_joins(spark, scratch):
+    from shoplens.operators import joins as J
+    from shoplens.streaming import joins as SJ
+    far = 10 ** 7  # a far-future row on each side moves both watermarks past all real rows
+    clicks = spark.createDataFrame(
+        [(1, "a", "./x", 1000), (2, "a", "./y", 4000), (3, "b", "./x", 6000), (4, "a", "./z", 12000),
+         (5, "b", None, 13000), (99, "zz", "./end", far)], "click_seq bigint, user_name string, url string, click_ms bigint")
+    orders = spark.createDataFrame(
+        [(10, "a", "o1", 3000), (11, "b", "o2", 9000), (12, "a", "o3", 20000), (98, "zz", "end", far)],
+        "order_seq bigint, user_id string, order_id string, order_ms bigint")
+    cs = _stream_of(spark, clicks, os.path.join(scratch, "c"))
+    os_ = _stream_of(spark, orders, os.path.join(scratch, "o"))
+    _run_to_memory(SJ.window_join(cs, os_), "wj", os.path.join(scratch, "ck1"))
+    batch = J.window_join(clicks, orders, "user_name", "user_id", "click_ms", "order_ms", 5000)
+    assert sorted((r["click_seq"], r["order_seq"]) for r in spark.table("wj").collect()) == \
+        sorted((r["click_seq"], r["order_seq"]) for r in batch.collect())
+    _run_to_memory(SJ.interval_join(os_, cs), "ij", os.path.join(scratch, "ck2"))
+    batch = J.interval_join(orders, clicks, "user_id", "user_name", "order_ms", "click_ms", 5000, 10000)
+    assert sorted((r["order_seq"], r["click_seq"]) for r in spark.table("ij").collect()) == \
+        sorted((r["order_seq"], r["click_seq"]) for r in batch.collect())
+
+
+def test_stream_reconciliation_equals_batch(spark, scratch):
+    from shoplens.operators import joins as J
+    from shoplens.streaming import joins as SJ
+    base = 10 ** 6  # stream watermarks start at the epoch, so keep event times after it
+    rows = [(1, "1", "app", None, 1000), (2, "2", "app", None, 2000), (3, "3", "app", None, 3000),
+            (4, "1", "third-party", "success", 3000), (5, "3", "third-party", "success", 4000),
+            (6, "4", "third-party", "fail", 5000), (7, "5", "app", None, 0), (8, "5", "third-party", "ok", 60000),
+            (90, "end", "app", None, 10 ** 7), (91, "end", "third-party", "ok", 10 ** 7)]
+    rows = [r[:4] + (r[4] + base if r[4] < 10 ** 7 else r[4],) for r in rows]
+    pay = spark.createDataFrame(rows, "seq bigint, order_id string, origin string, status string, ts_ms bigint")
+    app = _stream_of(spark, pay.where("origin = 'app'"), os.path.join(scratch, "a"))
+    prov = _stream_of(spark, pay.where("origin = 'third-party'"), os.path.join(scratch, "p"))
+    _run_to_memory(SJ.reconcile(app, prov), "rec", os.path.join(scratch, "ck"))
+    got = sorted((r["order_id"], r["status"]) for r in spark.table("rec").collect() if r["order_id"] != "end")
+    expected = sorted((r["order_id"], r["status"]) for r in J.reconcile(pay, 5000).collect() if r["order_id"] != "end")
+    assert got == expected
