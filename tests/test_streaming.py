@@ -195,3 +195,25 @@ def test_stream_reconciliation_equals_batch(spark, scratch):
     got = sorted((r["order_id"], r["status"]) for r in spark.table("rec").collect() if r["order_id"] != "end")
     expected = sorted((r["order_id"], r["status"]) for r in J.reconcile(pay, 5000).collect() if r["order_id"] != "end")
     assert got == expected
+
+
+def test_order_timeouts_stream_equals_batch(spark, scratch):
+    from shoplens.operators import patterns as PT
+    from shoplens.streaming.patterns import payment_timeouts
+    base = 10 ** 9
+    rows = [(1, "u1", "o1", "create", 1), (2, "u1", "o1", "modify", 10), (3, "u2", "o2", "create", 2),
+            (4, "u1", "o1", "pay", 60), (5, "u2", "o3", "create", 600), (6, "u2", "o3", "pay", 1200),
+            (7, "u3", "o4", "create", 700), (8, "u3", "o4", "pay", 1600), (9, "u4", "o5", "pay", 800),
+            (10, "u5", "o6", "create", 1000)]
+    df = spark.createDataFrame([(s, u, o, e, base + t * 1000) for s, u, o, e, t in rows],
+                               "seq bigint, user_id string, order_id string, event_type string, ts_ms bigint")
+    end = spark.createDataFrame([(99, "z", "end", "modify", base + 10 ** 7)], df.schema)
+    folder = os.path.join(scratch, "orders")
+    df.where("seq <= 5").coalesce(1).write.parquet(os.path.join(folder, "f0"))
+    df.where("seq > 5").coalesce(1).write.parquet(os.path.join(folder, "f1"))
+    end.coalesce(1).write.parquet(os.path.join(folder, "f2"))
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
+    _run_to_memory(payment_timeouts(stream), "timeouts", os.path.join(scratch, "ck"))
+    got = sorted((r["order_id"], r["status"], r["pay_ms"]) for r in spark.table("timeouts").collect())
+    expected = sorted((r["order_id"], r["status"], r["pay_ms"]) for r in PT.payment_timeouts(df).collect())
+    assert got == expected
