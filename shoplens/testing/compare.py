@@ -42,13 +42,7 @@ def _norm(v):
     if hasattr(v, "asDict"):
         return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple, np.ndarray)):
-        items = [_norm(x) for x in v]
-        if items and all(isinstance(x, tuple) and len(x) == 2 and isinstance(x[0], str)
-                         for x in items) and getattr(v, "_is_map", False):
-            return tuple(sorted(items))
-        return tuple(items)
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
+        return tuple(_norm(x) for x in v)
     try:
         if pd.isna(v):
             return None
@@ -86,16 +80,10 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     cols = [d[0] for d in cur.description]
     rows = []
     for r in cur.fetchall():
-        rows.append(tuple(
-            tuple(sorted((str(k), _norm(x)) for k, x in v.items())) if isinstance(v, dict)
-            and not _looks_like_struct(v) else _norm(v) for v in r))
+        rows.append(tuple(_norm(v) for v in r))
     return cols, rows
 
 
-def _looks_like_struct(v: dict) -> bool:
-    return False
-
-
 def diff(spark_df, sql: str, tables_dir: str, limit: int = 5) -> str | None:
     """None when equal as multisets (with equal column names), else a short report."""
     s_cols, s_rows = spark_rows(spark_df)

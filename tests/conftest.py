@@ -4,14 +4,11 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 """
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from shoplens.session import build_session  # noqa: E402
+from shoplens.session import build_session
 
 
 def data_root() -> str:

@@ -280,6 +280,7 @@ def test_envelope_count_weights_pv_only(spark, browse):
 
 
 def test_envelope_quarantine_and_round_trip(spark, browse):
+    # Deliberately broken records made up for the test: null, truncated, no message, old time key.
     bad = spark.createDataFrame(
         [(1, 1, datetime(2024, 3, 1, tzinfo=timezone.utc), "t", None),
          (1, 2, datetime(2024, 3, 1, tzinfo=timezone.utc), "t", '{"count":1,"mess'),
@@ -333,6 +334,7 @@ def test_replica_fold(spark):
 
 
 def test_change_line_decoding(spark):
+    # Made-up change lines for the test; the second is cut short on purpose.
     good = "bin.000002#CS#90#CS#shop#CS#item#CS#INSERT#CS#[[id, 8, true], [label, Mug, large [x], true], [note, , false]]4"
     raw = spark.createDataFrame([(0, 1, good), (0, 2, good[:-3]), (0, 3, "a#CS#b"), (0, 4, None)],
                                 "kafka_partition int, kafka_offset bigint, value string")
