@@ -50,11 +50,32 @@ END
 """
 
 
+URL_PIECES_SQL_BODY = """
+CASE WHEN s IS NULL THEN NULL
+     WHEN s = '' THEN array('')
+     ELSE slice(split(s, '[?]', -1), 1,
+                CASE WHEN array_position(reverse(transform(split(s, '[?]', -1), p -> p != '')), true) > 0
+                     THEN size(split(s, '[?]', -1))
+                          - array_position(reverse(transform(split(s, '[?]', -1), p -> p != '')), true) + 1
+                     ELSE 0 END)
+END
+"""
+
+
 def register_sql_functions(spark: SparkSession) -> None:
-    """Register ``string_hash`` and ``utf16_length`` for use in SQL text."""
+    """Register ``string_hash``, ``utf16_length`` and ``url_pieces`` for use in SQL text.
+
+    ``url_pieces`` returns the '?'-separated pieces of a URL with Java split
+    semantics; exploding it (``SELECT ..., url_pieces(url) AS ps`` in a
+    subquery, then ``LATERAL VIEW posexplode(ps)``) gives one row per piece, as
+    the column form ``operators.text.url_pieces`` does.
+    """
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION string_hash(s STRING) RETURNS INT RETURN "
         + STRING_HASH_SQL_BODY)
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION utf16_length(s STRING) RETURNS INT RETURN "
         "CAST(octet_length(encode(s, 'UTF-16BE')) / 2 AS INT)")
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION url_pieces(s STRING) RETURNS ARRAY<STRING> RETURN "
+        + URL_PIECES_SQL_BODY)

@@ -357,3 +357,33 @@ def test_late_click_classes(spark):
     assert [r["ts_ms"] for r in late] == [7000]
     cls = {r["ts_ms"]: r["lateness"] for r in WM.lateness_class(df, 10000, 2000, 60000).collect()}
     assert cls[9000] == "on_time" and cls[8000] == "correction" and cls[7000] == "too_late"
+
+
+def test_sql_functions_agree_with_column_forms(spark, clicks):
+    from shoplens.functions.strings import register_sql_functions
+    register_sql_functions(spark)
+    odd = spark.createDataFrame([(100, ""), (101, "a??b?"), (102, "?"), (103, None), (104, "x😀?y")],
+                                "seq bigint, url string")
+    both = clicks.select("seq", "url").unionByName(odd)
+    both.createOrReplaceTempView("fn_clicks")
+    by_sql = spark.sql("SELECT seq, string_hash(url) AS h, utf16_length(url) AS n FROM fn_clicks")
+    by_col = both.select("seq", java_string_hash(F.col("url")).alias("h"))
+    assert sorted((r["seq"], r["h"]) for r in by_sql.collect()) == sorted(tuple(r) for r in by_col.collect())
+    pieces_sql = spark.sql("SELECT seq, CAST(i AS INT) AS piece_index, piece FROM "
+                           "(SELECT seq, url_pieces(url) AS ps FROM fn_clicks) "
+                           "LATERAL VIEW posexplode(ps) p AS i, piece")
+    pieces_col = TX.url_pieces(both).select("seq", "piece_index", "piece")
+    assert sorted(map(tuple, pieces_sql.collect())) == sorted(map(tuple, pieces_col.collect()))
+
+
+def test_branch_and_shard_outputs(spark, clicks, scratch):
+    from shoplens.sinks.files import write_by_column
+    import os
+    write_by_column(P.split_by_user(clicks, "Mary", "Bob"), os.path.join(scratch, "branches"), "branch")
+    folders = sorted(f for f in os.listdir(os.path.join(scratch, "branches")) if f.startswith("branch="))
+    assert folders == ["branch=first", "branch=main", "branch=second"]
+    back = spark.read.parquet(os.path.join(scratch, "branches"))
+    assert {r["branch"]: r["count"] for r in back.groupBy("branch").count().collect()} == \
+        {"first": 3, "second": 5, "main": 4}
+    shards = P.assign_shards(clicks)
+    assert sorted(r["round_robin_shard"] for r in shards.collect()) == [0] * 4 + [1] * 4 + [2] * 4

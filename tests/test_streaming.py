@@ -217,3 +217,23 @@ def test_order_timeouts_stream_equals_batch(spark, scratch):
     got = sorted((r["order_id"], r["status"], r["pay_ms"]) for r in spark.table("timeouts").collect())
     expected = sorted((r["order_id"], r["status"], r["pay_ms"]) for r in PT.payment_timeouts(df).collect())
     assert got == expected
+
+
+def test_history_join_stream_with_and_without_retention(spark, scratch):
+    from shoplens.streaming import joins as SJ
+    base = 10 ** 9
+    logins = spark.createDataFrame([(1, "a", "fail", base + 1000), (2, "b", "ok", base + 2000),
+                                    (3, "a", "ok", base + 90000), (50, "zz", "ok", 10 ** 10)],
+                                   "login_seq bigint, user_id string, login_type string, login_ms bigint")
+    actions = spark.createDataFrame([(10, "a", "view", base + 1500), (11, "a", None, base + 70000),
+                                     (12, "c", "buy", base + 3000), (60, "zz", "x", 10 ** 10)],
+                                    "action_seq bigint, user_id string, action string, action_ms bigint")
+    ls = _stream_of(spark, logins, os.path.join(scratch, "l"), far=10 ** 10)
+    as_ = _stream_of(spark, actions, os.path.join(scratch, "a"), far=10 ** 10)
+    _run_to_memory(SJ.history_join(ls, as_, "user_id", "login_ms", "action_ms"), "hj", os.path.join(scratch, "ck1"))
+    got = sorted((r["login_seq"], r["action_seq"]) for r in spark.table("hj").collect() if r["user_id"] != "zz")
+    assert got == [(1, 10), (1, 11), (3, 10), (3, 11)]
+    _run_to_memory(SJ.history_join(ls, as_, "user_id", "login_ms", "action_ms", retention="30 seconds"), "hj2",
+                   os.path.join(scratch, "ck2"))
+    got = sorted((r["login_seq"], r["action_seq"]) for r in spark.table("hj2").collect() if r["user_id"] != "zz")
+    assert got == [(1, 10), (3, 11)]
