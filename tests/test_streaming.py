@@ -237,3 +237,22 @@ def test_history_join_stream_with_and_without_retention(spark, scratch):
                    os.path.join(scratch, "ck2"))
     got = sorted((r["login_seq"], r["action_seq"]) for r in spark.table("hj2").collect() if r["user_id"] != "zz")
     assert got == [(1, 10), (3, 11)]
+
+
+def test_login_alert_stream_equals_batch(spark, small_dir, scratch):
+    from shoplens.plans import events as EP
+    from shoplens.streaming.logins import LoginAlertStreamJob
+    logins = read_table(spark, small_dir, "login_events")
+    top = logins.agg(F.max("seq")).first()[0]
+    job = LoginAlertStreamJob(spark, os.path.join(scratch, "logins"))
+    cuts = [0, top // 4, top // 2, 3 * top // 4, top]
+    for i in range(4):
+        job.process(logins.where((F.col("seq") > cuts[i]) & (F.col("seq") <= cuts[i + 1])), i)
+    job.process(logins.where((F.col("seq") > cuts[2]) & (F.col("seq") <= cuts[3])), 2)
+    job.process(logins.where((F.col("seq") > cuts[3]) & (F.col("seq") <= cuts[4])), 3)
+    job.flush(4)
+    got = sorted(spark_rows(job.alerts())[1])
+    expected = sorted(spark_rows(EP.fast_failure_alerts(spark, small_dir))[1])
+    assert got == expected and len(expected) > 0
+    late = sorted(r["seq"] for r in job.late_rows().collect())
+    assert late == sorted(r["seq"] for r in EP.late_logins(spark, small_dir).collect())
