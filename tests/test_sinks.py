@@ -33,9 +33,8 @@ def test_counter_store_replay_and_compaction(spark, scratch):
 def test_partition_commit_markers(spark, scratch):
     rows = spark.createDataFrame([(1, 1.5, "2024-02-26", "00"), (2, 2.5, "2024-02-26", "01")],
                                  "user_id int, order_amount double, dt string, hr string")
-    start = F.unix_millis(F.to_timestamp(F.concat(F.col("dt"), F.lit(" "), F.col("hr"), F.lit(":00:00"))))
     wm = 1708909200000  # 2024-02-26 01:00:00 UTC: only hour 00 is complete
-    committed = SF.write_partitions_with_commit(spark, rows, scratch, wm, start)
+    committed = SF.write_partitions_with_commit(spark, rows, scratch, wm)
     assert [c.rsplit("/", 2)[-2:] for c in committed] == [["dt=2024-02-26", "hr=00"]]
     assert len(SF.committed_partitions(spark, scratch)) == 1
     back = spark.read.schema("user_id INT, order_amount DOUBLE, dt STRING, hr STRING").parquet(scratch)
