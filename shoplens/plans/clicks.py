@@ -422,3 +422,7 @@ FROM (SELECT user_name, (ts_ms // 10000) * 10000 AS s, m FROM w)
 WHERE (m IS NULL OR m < s + 10000)
   AND s + 10000 <= (SELECT max(ts_ms) - 1000 FROM click_events)
 GROUP BY user_name, s"""
+
+CLICK_DOCUMENTS_SQL = """
+SELECT CAST(seq AS VARCHAR) AS doc_id, CAST(json_object(user_name, url) AS VARCHAR) AS document
+FROM click_events"""

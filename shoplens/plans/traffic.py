@@ -325,3 +325,22 @@ def reports_from_decoded(spark: SparkSession, out_dir: str) -> dict[str, DataFra
         "browser": T.browser_stats(g),
         "serving_rows": T.all_metrics(g),
     }
+
+ENVELOPE_JSON_SQL = """CAST(json_object('count', 1, 'timeStamp', epoch_ms(kafka_ts),
+  'message', CAST(json_object('channelID', channel_id, 'categoryID', category_id, 'produceID', product_id,
+                              'userID', user_id, 'country', country, 'province', province, 'city', city,
+                              'network', network, 'source', source, 'browserType', browser,
+                              'entryTime', epoch_ms(entry_time), 'leaveTime', epoch_ms(leave_time)) AS VARCHAR))
+  AS VARCHAR)"""
+
+VISITS_WITH_TS_CTE = VALID_VISITS_CTE.replace(
+    "SELECT DISTINCT kafka_partition, kafka_offset, value FROM browse_messages",
+    "SELECT DISTINCT kafka_partition, kafka_offset, value, kafka_ts FROM browse_messages").replace(
+    "SELECT kafka_partition, kafka_offset,\n         CASE WHEN json_valid(value) THEN json_extract_string(value, '$.count')",
+    "SELECT kafka_partition, kafka_offset, kafka_ts,\n         CASE WHEN json_valid(value) THEN json_extract_string(value, '$.count')").replace(
+    "SELECT kafka_partition, kafka_offset, c_txt, t_txt,", "SELECT kafka_partition, kafka_offset, kafka_ts, c_txt, t_txt,").replace(
+    "  SELECT kafka_partition, kafka_offset,\n         CAST(c_txt AS INTEGER) AS count,",
+    "  SELECT kafka_partition, kafka_offset, kafka_ts,\n         CAST(c_txt AS INTEGER) AS count,")
+
+WRAPPED_ENVELOPES_SQL = "WITH " + VISITS_WITH_TS_CTE + """
+SELECT kafka_partition, kafka_offset, """ + ENVELOPE_JSON_SQL + """ AS envelope FROM visits"""

@@ -83,6 +83,10 @@ JOBS = [
     (io.committed_order_partitions, io.COMMITTED_ORDER_PARTITIONS_SQL),
     (io.rolled_click_lines, io.ROLLED_CLICK_LINES_SQL),
     (io.inserted_csv_clicks, io.INSERTED_CSV_CLICKS_SQL),
+    (io.envelopes_in_rotation, io.ENVELOPES_IN_ROTATION_SQL),
+    (traffic.wrapped_envelopes, traffic.WRAPPED_ENVELOPES_SQL),
+    (traffic.visitor_first_last, traffic.VISITOR_FIRST_LAST_SQL),
+    (clicks.click_documents, clicks.CLICK_DOCUMENTS_SQL),
 ]
 
 
