@@ -82,7 +82,17 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     """
     keys, order = list(keys), list(order)
     b = "_bkt"
-    base = df.withColumn(b, bucket)
+    # Keys as plain columns (text plus a null flag): partitioning, summary and
+    # join all use them with ordinary equality, so the join reuses the window's
+    # partitioning and only the small summary is shuffled; null keys still match.
+    key_cols = []
+    base = df
+    for i, k in enumerate(keys):
+        base = (base.withColumn(f"_kv{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
+                .withColumn(f"_kn{i}", F.col(k).isNull()))
+        key_cols += [f"_kv{i}", f"_kn{i}"]
+    base = base.withColumn(b, bucket)
+    keys = key_cols
     part = [*keys, b]
     w_in = Window.partitionBy(*part).orderBy(*order)
     w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,22 +103,31 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     if k_prev:
         rec = F.struct(*[F.col(c).alias(c) for c in prev_cols])
         lags = [F.lag(rec, i).over(w_in) for i in range(k_prev, 0, -1)]
-        scanned = (scanned
-                   .withColumn("_lag", F.filter(F.array(*lags), lambda x: x.isNotNull()))
-                   .withColumn("_cnt_in", F.count(F.lit(1)).over(Window.partitionBy(*part))))
+        scanned = scanned.withColumn("_lag", F.filter(F.array(*lags), lambda x: x.isNotNull()))
+        if k_prev > 1:
+            scanned = scanned.withColumn("_cnt_in", F.count(F.lit(1)).over(Window.partitionBy(*part)))
 
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     aggs += [F.sum(c).alias(f"_bs_{c}") for c in sums]
     if firsts:
         aggs.append(F.min_by(F.struct(*[F.col(c).alias(c) for c in firsts]), order_struct)
                     .alias("_bfirst"))
-    if k_prev:
-        tail_rec = F.struct(order_struct.alias("o"),
-                            F.struct(*[F.col(c).alias(c) for c in prev_cols]).alias("r"))
+    tail_rec = F.struct(order_struct.alias("o"),
+                        F.struct(*[F.col(c).alias(c) for c in prev_cols]).alias("r"))
+    if k_prev > 1:
+        # The last k rows of a bucket need the in-bucket ranking, so this summary
+        # is taken from the scanned rows.
         aggs.append(F.sort_array(F.collect_list(
             F.when(F.col("_rn") > F.col("_cnt_in") - F.lit(k_prev), tail_rec)))
             .alias("_btail"))
-    summary = scanned.groupBy(*part).agg(*aggs)
+        summary = scanned.groupBy(*part).agg(*aggs)
+    else:
+        # Counts, sums, first and last rows aggregate partially, so the summary
+        # comes straight from the input: only partial aggregates are shuffled,
+        # not the rows a second time.
+        if k_prev:
+            aggs.append(F.array(F.max_by(tail_rec, order_struct)).alias("_btail"))
+        summary = base.groupBy(*part).agg(*aggs)
 
     w_b = Window.partitionBy(*keys).orderBy(b)
     w_prior = w_b.rowsBetween(Window.unboundedPreceding, -1)
@@ -126,10 +145,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     keep = [*part, "_prior_n"] + [f"_prior_{c}" for c in sums]
     keep += ["_first"] if firsts else []
     keep += ["_carry"] if k_prev else []
-    summary = summary.select(*[F.col(c).alias(f"_s{c}" if c in part else c) for c in keep])
-
-    cond = [scanned[c].eqNullSafe(summary[f"_s{c}"]) for c in part]
-    out = scanned.join(summary, on=cond, how="inner")
+    out = scanned.join(summary.select(*keep), on=part, how="inner")
     out = out.withColumn("_n", F.col("_prior_n") + F.col("_rn"))
     for c in sums:
         out = out.withColumn(f"_sum_{c}", F.coalesce(F.col(f"_prior_{c}"), F.lit(0)) + F.col(f"_rs_{c}"))
@@ -137,9 +153,10 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
         empty = F.filter(F.col("_lag"), lambda x: F.lit(False))
         out = out.withColumn("_prev", _last_n(
             F.concat(F.coalesce(F.col("_carry"), empty), F.col("_lag")), k_prev))
-    drop = [f"_s{c}" for c in part] + ["_prior_n", "_rn", b] + [f"_prior_{c}" for c in sums]
+    drop = [*key_cols, "_prior_n", "_rn", b] + [f"_prior_{c}" for c in sums]
     drop += [f"_rs_{c}" for c in sums]
-    drop += ["_lag", "_carry", "_cnt_in"] if k_prev else []
+    drop += ["_lag", "_carry"] if k_prev else []
+    drop += ["_cnt_in"] if k_prev > 1 else []
     return out.drop(*drop)
 
 
