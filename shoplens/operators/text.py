@@ -66,8 +66,7 @@ class UrlLengthMapper:
 
     def map(self, pdf: pd.DataFrame) -> pd.DataFrame:
         self.batches += 1
-        lengths = pdf["url"].map(lambda u: None if u is None else len(u.encode("utf-16-le")) // 2,
-                                 na_action="ignore")
+        lengths = pdf["url"].str.encode("utf-16-le").str.len() // 2
         return pd.DataFrame({"seq": pdf["seq"], "url_length": lengths.astype("Int32")})
 
     def close(self) -> None:
