@@ -103,3 +103,17 @@ class RunningWordCounts:
 
     def read(self) -> DataFrame:
         return self.out.read().drop("batch_id")
+
+
+def sliding_unique_users(clicks: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
+                         delay: str = "2 seconds") -> DataFrame:
+    """Exact distinct users per sliding window on a stream, in append mode.
+
+    Two chained aggregations: per (window, user), then per window.  Each level
+    keeps bounded state and releases a window once the watermark passes it, so
+    no set of users is ever held in one place.
+    """
+    per_user = (clicks.withWatermark("ts", delay)
+                .groupBy(F.window("ts", size, slide).alias("w"), "user_name").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_user.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv"))

@@ -256,3 +256,21 @@ def test_login_alert_stream_equals_batch(spark, small_dir, scratch):
     assert got == expected and len(expected) > 0
     late = sorted(r["seq"] for r in job.late_rows().collect())
     assert late == sorted(r["seq"] for r in EP.late_logins(spark, small_dir).collect())
+
+
+def test_sliding_unique_users_stream(spark, scratch):
+    from shoplens.operators import windows as W
+    from shoplens.streaming import clicks as SC
+    base = 10 ** 9
+    rows = [(i + 1, f"u{i % 4}", "./p", base + 700 * i) for i in range(80)]
+    rows.append((999, "end", "./p", base + 10 ** 7))
+    df = spark.createDataFrame(rows, "seq bigint, user_name string, url string, ts_ms bigint")
+    landing = os.path.join(scratch, "clicks")
+    for k, (lo, hi) in enumerate([(0, 40), (40, 80), (80, 1000)]):
+        df.where((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1).write.parquet(os.path.join(landing, f"f{k}"))
+    stream = SC.read_clicks(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
+    _run_to_memory(SC.sliding_unique_users(stream), "suv", os.path.join(scratch, "ck"))
+    got = {(r["window_start"], r["uv"]) for r in spark.table("suv").collect()}
+    batch = W.window_distinct(df.where("user_name != 'end'"), "user_name", "10 seconds", "5 seconds")
+    expected = {(r["window_start"], r["uv"]) for r in batch.collect()}
+    assert got == expected
