@@ -117,3 +117,26 @@ def sliding_unique_users(clicks: DataFrame, size: str = "10 seconds", slide: str
                 .groupBy(F.window("ts", size, slide).alias("w"), "user_name").agg(F.count(F.lit(1)).alias("_n")))
     return (per_user.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv"))
+
+
+def cumulate_counts(clicks: DataFrame, size_ms: int = 10000, step_ms: int = 5000,
+                    delay: str = "2 seconds") -> DataFrame:
+    """Cumulating window counts on a stream, in append mode.
+
+    A computed window end would carry no watermark, so state could never be
+    freed.  Instead the stream groups by the full-size window with one
+    conditional count per step and expands the steps after aggregation; each
+    full window is released once, with all its cumulative steps.
+    """
+    steps = list(range(step_ms, size_ms + 1, step_ms))
+    start_ms = F.unix_millis(F.col("w.start"))
+    aligned = F.floor(F.col("ts_ms") / size_ms) * size_ms
+    flagged = clicks.withWatermark("ts", delay).select(
+        "ts", "user_name", *[(F.col("ts_ms") < aligned + s).alias(f"_in{s}") for s in steps])
+    counted = (flagged.groupBy(F.window("ts", f"{size_ms} milliseconds").alias("w"), "user_name")
+               .agg(*[F.count_if(f"_in{s}").alias(f"_c{s}") for s in steps]))
+    expanded = counted.select("user_name", "w", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("_step"), F.col(f"_c{s}").alias("clicks")) for s in steps])))
+    return expanded.where(F.col("clicks") > 0).select(
+        "user_name", F.col("w.start").alias("window_start"),
+        F.timestamp_millis(start_ms + F.col("_step")).alias("window_end"), "clicks")

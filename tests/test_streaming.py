@@ -274,3 +274,20 @@ def test_sliding_unique_users_stream(spark, scratch):
     batch = W.window_distinct(df.where("user_name != 'end'"), "user_name", "10 seconds", "5 seconds")
     expected = {(r["window_start"], r["uv"]) for r in batch.collect()}
     assert got == expected
+
+
+def test_cumulate_counts_stream(spark, scratch):
+    from shoplens.operators import windows as W
+    from shoplens.streaming import clicks as SC
+    base = 10 ** 9
+    rows = [(i + 1, f"u{i % 3}", "./p", base + 1300 * i) for i in range(60)]
+    rows.append((999, "end", "./p", base + 10 ** 7))
+    df = spark.createDataFrame(rows, "seq bigint, user_name string, url string, ts_ms bigint")
+    landing = os.path.join(scratch, "clicks")
+    for k, (lo, hi) in enumerate([(0, 30), (30, 60), (60, 1000)]):
+        df.where((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1).write.parquet(os.path.join(landing, f"f{k}"))
+    stream = SC.read_clicks(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
+    _run_to_memory(SC.cumulate_counts(stream), "cum", os.path.join(scratch, "ck"))
+    got = sorted(tuple(r) for r in spark.table("cum").collect())
+    expected = sorted(tuple(r) for r in W.cumulate_counts(df.where("user_name != 'end'"), ["user_name"]).collect())
+    assert got == expected
