@@ -20,10 +20,17 @@ def _with_ts(df: DataFrame, ts_ms: str) -> DataFrame:
 
 
 def window_counts(df: DataFrame, keys: Sequence[str], size: str, slide: str | None = None,
-                  ts_ms: str = "ts_ms", out: str = "clicks") -> DataFrame:
-    """Rows per key and window of ``size`` (sliding by ``slide`` when given)."""
+                  ts_ms: str = "ts_ms", out: str = "clicks", watermark: str | None = None) -> DataFrame:
+    """Rows per key and window of ``size`` (sliding by ``slide`` when given).
+
+    On a stream, ``watermark`` is the out-of-order delay: each window is
+    released once in append mode when the watermark passes its end.
+    """
     w = F.window("_ts", size, slide) if slide else F.window("_ts", size)
-    return (_with_ts(df, ts_ms).groupBy(*keys, w.alias("w")).agg(F.count(F.lit(1)).alias(out))
+    timed = _with_ts(df, ts_ms)
+    if watermark:
+        timed = timed.withWatermark("_ts", watermark)
+    return (timed.groupBy(*keys, w.alias("w")).agg(F.count(F.lit(1)).alias(out))
             .select(*keys, F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), out))
 

@@ -291,3 +291,22 @@ def test_cumulate_counts_stream(spark, scratch):
     got = sorted(tuple(r) for r in spark.table("cum").collect())
     expected = sorted(tuple(r) for r in W.cumulate_counts(df.where("user_name != 'end'"), ["user_name"]).collect())
     assert got == expected
+
+
+def test_window_counts_on_a_stream(spark, scratch):
+    from shoplens.operators import windows as W
+    base = 10 ** 9
+    rows = [(i + 1, f"u{i % 3}", "./p", base + 900 * i) for i in range(60)]
+    rows.append((999, "end", "./p", base + 10 ** 7))
+    df = spark.createDataFrame(rows, "seq bigint, user_name string, url string, ts_ms bigint")
+    landing = os.path.join(scratch, "clicks")
+    for k, (lo, hi) in enumerate([(0, 30), (30, 60), (60, 1000)]):
+        df.where((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1).write.parquet(os.path.join(landing, f"f{k}"))
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+    for name, slide in (("tumble", None), ("hop", "5 seconds")):
+        _run_to_memory(W.window_counts(stream, ["user_name"], "10 seconds", slide, watermark="2 seconds"), name,
+                       os.path.join(scratch, f"ck_{name}"))
+        got = sorted(tuple(r) for r in spark.table(name).collect() if r["user_name"] != "end")
+        expected = sorted(tuple(r) for r in W.window_counts(df.where("user_name != 'end'"), ["user_name"],
+                                                            "10 seconds", slide).collect())
+        assert got == expected
