@@ -7,6 +7,8 @@ checkpoint folder that every executor can reach.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,13 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, replay-safe delta tables and lineage-cutting
     snapshots live below it, so it must be on storage all executors share.
+    A single-process session without the setting gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        root = tempfile.mkdtemp(prefix="shoplens-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
