@@ -13,9 +13,10 @@ components of those links.
    similarity 0.8 miss every common bucket with a chance of about 3 in a million.
 4. In every bucket all members are compared with its smallest id: first by the
    similarity that the registers suggest, corrected for chance collisions, then
-   on the full sets. Members of one bucket that are still in different groups are
-   compared with each other, so no link between them is lost. Large groups of
-   copies never form all their pairs.
+   on the full sets. Buckets that still hold several groups try another member
+   in its place. What remains apart is compared pair by pair, unless the windows
+   that a text shares with any other are too few for a link. So no link is lost,
+   and large groups of copies don't form all their pairs.
 
 Null and empty texts have no windows and link with nothing. Repeated rows and
 equal texts share a group. An empty table gives an empty result.
@@ -40,6 +41,7 @@ REGISTERS = 1 << REGISTER_BITS
 BAND = 6
 BANDS = REGISTERS // BAND
 CHANCE = 0.03  # that registers of different hashes are equal
+PIVOTS = 1  # members that each divided bucket is compared with before all others
 LEAST_ESTIMATE = 0.62  # over five standard deviations below 0.8 for 256 registers
 BORROW = np.argsort(np.random.default_rng(17).random((REGISTERS, REGISTERS)), axis=1)
 
@@ -123,13 +125,40 @@ def band_keys(sketch: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring(sketch, i * BAND + 1, F.lit(BAND))))
 
 
+def distinct_pairs(rows: DataFrame, a: Column, b: Column) -> DataFrame:
+    return rows.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+
+
+def divided_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (bucket, class_id, component) of the buckets that hold more than one group."""
+    named = (members.join(groups, F.col("class_id") == F.col("id"), "left")
+             .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")))
+    divided = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return stored(named.join(divided.select("bucket"), "bucket"), "divided-buckets")
+
+
+def shared_sizes(named: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each class in ``named``: the size of its set, and how much of it any other of these classes shares.
+
+    No pair can have more in common, which rules out most pairs exactly.
+    """
+    ids = stored(named.select("class_id").distinct(), "unsettled-ids")
+    texts = docs.select(F.col("doc_id").alias("class_id"), "text").join(ids, "class_id", "left_semi").dropDuplicates(["class_id"])
+    windows_of = texts.select("class_id", F.explode(shingle_set("text")).alias("window"))
+    alone = windows_of.groupBy("window").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id")).filter("n = 1")
+    alone = alone.groupBy("class_id").agg(F.count("*").alias("alone"))
+    sizes = classes.select("class_id", F.col("n_shingles").alias("size")).join(ids, "class_id")
+    sizes = sizes.join(alone, "class_id", "left").withColumn("shared", F.col("size") - F.coalesce("alone", F.lit(0)))
+    return stored(sizes.drop("alone"), "shared-sizes")
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id of its group."""
     sketches = stored(docs.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*"), "sketches")
     worded = sketches.filter("n_shingles > 0")
     first = F.min(F.struct("doc_id", "registers")).alias("first")
     classes = worded.groupBy("key1", "key2", "n_shingles").agg(first)
-    classes = stored(classes.select("key1", "key2", F.col("first.doc_id").alias("class_id"), "first.registers"), "classes")
+    classes = stored(classes.select("key1", "key2", "n_shingles", F.col("first.doc_id").alias("class_id"), "first.registers"), "classes")
 
     banded = classes.select("class_id", F.explode(band_keys(F.col("registers"))).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("class_id").alias("smallest"), F.count("*").alias("members")).filter("members > 1")
@@ -139,13 +168,22 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     # Buckets of three and more may hide links between members that don't match the smallest.
-    named = (members.filter("members > 2 and class_id <> smallest").join(groups, F.col("class_id") == F.col("id"), "left")
-             .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")))
-    divided = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    named = stored(named.join(divided.select("bucket"), "bucket"), "divided-buckets")
-    others = named.withColumnsRenamed({"class_id": "b", "component": "other"})
-    pairs = named.join(others, "bucket").filter("component < other").select(F.col("class_id").alias("a"), "b").distinct()
-    more = stored(confirmed(pairs, classes, docs), "links")
+    # Other members take its place first, which joins large groups without forming their pairs.
+    members = members.filter("members > 2").select("bucket", "class_id")
+    for turn in range(PIVOTS):
+        named = divided_buckets(members, groups)
+        order = F.xxhash64("bucket", "class_id", F.lit(turn))
+        pivots = named.groupBy("bucket").agg(F.min_by(F.struct("class_id", "component"), order).alias("pivot"))
+        pairs = named.join(pivots, "bucket").filter("component <> pivot.component")
+        links = links.union(confirmed(distinct_pairs(pairs, F.col("class_id"), F.col("pivot.class_id")), classes, docs))
+        links = stored(links, "links")
+        groups = connected_components(links)
+    named = divided_buckets(members, groups)
+    named = named.join(shared_sizes(named, classes, docs), "class_id")
+    others = named.withColumnsRenamed({"class_id": "other_id", "component": "other", "size": "other_size", "shared": "other_shared"})
+    most = F.least("shared", "other_shared")
+    pairs = named.join(others, "bucket").filter((F.col("component") < F.col("other")) & (100 * most >= SIMILAR * (F.col("size") + F.col("other_size") - most)))
+    more = stored(confirmed(distinct_pairs(pairs, F.col("class_id"), F.col("other_id")), classes, docs), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
