@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CACHED_WORDS = 400_000
-SLICE_SIZE = 1 << 20
+CACHED_WORDS = 200_000
+SLICE_SIZE = 1 << 19
 UNKNOWN_TEXT = " ⁇ "
 NONE = np.iinfo(np.int32).max
 EMPTY = np.int64(-1 << 62)
@@ -248,8 +248,8 @@ def encoded(docs: DataFrame, text: Column, model: PieceModel) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            texts = batch.to_pylist()
-            parts = [encoder.encode(texts[rows]) for rows in in_slices(len(texts), lambda i, t=texts: len(t[i] or ""))]
+            sizes = pc.binary_length(batch).fill_null(0).to_numpy()
+            parts = [encoder.encode(batch[rows].to_pylist()) for rows in in_slices(len(batch), lambda i, n=sizes: int(n[i]))]
             yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())) for ids, ends in parts)])
 
     return encode(text)
