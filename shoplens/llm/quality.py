@@ -117,10 +117,10 @@ def posteriors(votes: np.ndarray, documents: np.ndarray, rounds: int = 200) -> n
     hits, misses = (votes == 1).astype(float), (votes == -1).astype(float)
     trust = documents.sum() / 5
     for _ in range(rounds):
-        share = np.clip((documents @ good + 1) / (documents.sum() + 2), 0.05, 0.95)
+        share = np.clip(documents @ good / max(documents.sum(), 1), 0.05, 0.95)
         # Chance that a rule, if it votes, votes good: for good documents, then for bad ones.
         right, wrong = (((documents * of) @ hits + a) / ((documents * of) @ (hits + misses) + a + b)
-                        for of, a, b in ((good, 0.98 * trust, 0.02 * trust), (1 - good, 1, 1)))
+                        for of, a, b in ((good, 0.98 * trust, 0.02 * trust), (1 - good, trust / 1000, trust / 1000)))
         wrong = np.minimum(wrong, right)
         odds = np.log(share / (1 - share)) + hits @ np.log(right / wrong) + misses @ np.log((1 - right) / (1 - wrong))
         good = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
