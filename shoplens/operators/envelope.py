@@ -34,7 +34,14 @@ BROWSE_FIELDS = [
 ENVELOPE_SCHEMA = "count STRING, message STRING, timeStamp STRING, timestemp STRING"
 EVENT_SCHEMA = ", ".join(f"{wire} STRING" for wire, _, _ in BROWSE_FIELDS)
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
+# from_json reads numbers as text and stops at the end of the object, so the
+# envelope's own types and its end are checked on the raw text. Quotes inside the
+# message are escaped there.
+_INTEGER_COUNT = r'(?<!\\)"count"\s*:\s*-?[0-9]'
+_TEXT_MESSAGE = r'(?<!\\)"message"\s*:\s*"'
+_OBJECT_END = r"\}\s*\z"
+_LAST_MILLIS = (2**63 - 1) // 1000  # timestamps hold microseconds
 
 POSITION_COLUMNS = ["kafka_partition", "kafka_offset"]
 
@@ -47,6 +54,11 @@ def _integer_text(text: Column, cast: str) -> Column:
     return text.rlike(_INTEGER) & text.try_cast(cast).isNotNull()
 
 
+def _time_text(text: Column) -> Column:
+    """Integer text that a timestamp can hold as milliseconds."""
+    return _integer_text(text, "bigint") & text.try_cast("bigint").between(-_LAST_MILLIS, _LAST_MILLIS)
+
+
 def parse_envelopes(raw: DataFrame) -> DataFrame:
     """Decode every landing row; ``reason`` is null for a valid row.
 
@@ -65,16 +77,17 @@ def parse_envelopes(raw: DataFrame) -> DataFrame:
         (F.col("value").isNull(), "null value"),
         (F.col("_env").isNull() | (count_txt.isNull() & time_txt.isNull()
                                    & F.col("_msg").isNull()), "undecodable envelope"),
-        (~_integer_text(F.col("_count"), "int") | F.col("_count").isNull(), "count is not an integer"),
-        (~_integer_text(F.col("_time"), "bigint") | F.col("_time").isNull(), "missing or bad envelope time"),
+        (~F.col("value").rlike(_OBJECT_END), "undecodable envelope"),
+        (~_integer_text(F.col("_count"), "int") | ~F.col("value").rlike(_INTEGER_COUNT), "count is not an integer"),
+        (~_time_text(F.col("_time")), "missing or bad envelope time"),
         (F.col("_msg").isNull(), "missing message"),
-        (F.col("_evt").isNull(), "undecodable message"),
+        (F.col("_evt").isNull() | ~F.col("_msg").rlike(_OBJECT_END) | ~F.col("value").rlike(_TEXT_MESSAGE), "undecodable message"),
     ]
     for wire, _, kind in BROWSE_FIELDS:
         field = F.col(f"_evt.{wire}")
         checks.append((field.isNull(), f"missing {wire}"))
         if kind in ("id", "time"):
-            checks.append((~_integer_text(field, "bigint"), f"bad {wire}"))
+            checks.append((~(_time_text(field) if kind == "time" else _integer_text(field, "bigint")), f"bad {wire}"))
     reason = F.lit(None).cast("string")
     for cond, text in reversed(checks):
         reason = F.when(F.coalesce(cond, F.lit(True)), F.lit(text)).otherwise(reason)

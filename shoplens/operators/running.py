@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ordered import auto_bucket, keyed_scan, prefix_max
@@ -90,6 +90,12 @@ def moving_average(clicks: DataFrame, preceding: int = 3, bucket_width: int | No
                           F.floor(total / n).cast("bigint").alias("avg_ts_ms"))
 
 
+def floor_div(total: Column, n: Column) -> Column:
+    """Exact floor of an integer quotient; plain decimal division rounds before the floor."""
+    n = n.cast("decimal(38,0)")
+    return F.call_function("div", total - F.pmod(total, n), n)
+
+
 def every_nth_average(clicks: DataFrame, n: int = 5, bucket_width: int | None = None) -> DataFrame:
     """On every ``n``-th click of a user, the floor of the mean of all their click times so far.
 
@@ -101,7 +107,7 @@ def every_nth_average(clicks: DataFrame, n: int = 5, bucket_width: int | None =
     scanned = keyed_scan(staged, ["user_name"], ["ts_ms", "seq"], bucket, sums=["_ts_dec"])
     return (scanned.where(F.pmod(F.col("_n"), F.lit(n)) == 0)
             .select("seq", "user_name",
-                    F.floor(F.col("_sum__ts_dec") / F.col("_n")).cast("bigint").alias("avg_ts_ms")))
+                    floor_div(F.col("_sum__ts_dec"), F.col("_n")).alias("avg_ts_ms")))
 
 
 def weighted_average(df: DataFrame, key: str, value: str, weight) -> DataFrame:
@@ -110,7 +116,7 @@ def weighted_average(df: DataFrame, key: str, value: str, weight) -> DataFrame:
     total = F.sum(F.col(value).cast("decimal(38,0)") * w.cast("decimal(38,0)"))
     weights = F.sum(w.cast("decimal(38,0)"))
     return df.groupBy(key).agg(
-        F.when(weights == 0, F.lit(None)).otherwise(F.floor(total / weights)).cast("bigint")
+        F.when(weights != 0, floor_div(total, F.nullif(weights, F.lit(0))))
         .alias("avg_ts_ms"))
 
 

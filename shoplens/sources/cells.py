@@ -27,6 +27,10 @@ ORDER_COLUMNS = [
 ]
 
 
+# A cast alone would also accept forms such as 12d.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def assemble_rows(cells: DataFrame, family: str = "info", columns=ORDER_COLUMNS) -> DataFrame:
     """One typed row per row key having at least one cell of ``family``.
 
@@ -41,7 +45,8 @@ def assemble_rows(cells: DataFrame, family: str = "info", columns=ORDER_COLUMNS)
         if kind == "string":
             aggs.append(raw.alias(name))
         else:
-            aggs.append(F.trim(raw).try_cast(kind).alias(name))
+            text = F.trim(raw)
+            aggs.append(F.when(text.rlike(NUMBER), text.try_cast(kind)).alias(name))
     return info.groupBy("row_key").agg(*aggs)
 
 
