@@ -14,9 +14,9 @@ order), where a plain window would have no partition at all: per-bucket maxima
 form a table whose size is bounded by the bucket count, so it can be
 broadcast back safely.
 
-Bucket widths come from one cheap aggregate (count, min, max of the order
-column) so that a bucket holds about ``target_rows`` rows of the whole table,
-whatever the data size; a single key can never put more than that in a task.
+Buckets are cut at quantiles of the order column, so they hold near equal shares
+of the table even if a few values lie far off, and a busy key spreads over many
+of them. Only rows with one and the same order value can't be separated.
 """
 
 from __future__ import annotations
@@ -30,36 +30,43 @@ from pyspark.sql import functions as F
 DEFAULT_TARGET_ROWS = 1 << 22
 
 
-def bucket_spec(df: DataFrame, order_col: str,
-                target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[int, int]:
-    """Return ``(low, width)`` so that ``floor((order_col - low) / width)`` buckets
-    hold about ``target_rows`` rows each on average."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"),
-                 F.max(order_col).alias("hi")).first()
-    n, lo, hi = row["n"], row["lo"], row["hi"]
-    if not n or lo is None:
-        return 0, 1
-    buckets = max(1, math.ceil(n / target_rows))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
-    return int(lo), int(width)
+def bucket_bounds(df: DataFrame, order_col: str, target_rows: int = DEFAULT_TARGET_ROWS) -> list[int]:
+    """Values that cut ``order_col`` into buckets of near equal row counts.
+
+    There are at least as many buckets as the cluster runs tasks at once, and
+    enough for about ``target_rows`` rows each. The number of bounds is a power of
+    two less one; bounds repeat where one value fills several buckets.
+    """
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    buckets = 1 << max(1, math.ceil(math.log2(max(tasks, df.count() / target_rows))))
+    shares = [i / buckets for i in range(1, buckets)]
+    found = df.approxQuantile(order_col, shares, 1 / (4 * buckets))
+    return [math.ceil(v) for v in found] or [0]
 
 
-def bucket_of(order_col: str, low: int, width: int) -> Column:
-    return F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)).cast("bigint")
+def bucket_of(order_col: str, bounds: Sequence[int]) -> Column:
+    """Number of ``bounds`` at or below the value, by binary search; rows without a value come first."""
+    steps, step = [], (len(bounds) + 1) // 2
+    while step:
+        steps.append(step)
+        step //= 2
+    limits = F.array(*[F.lit(b).cast("bigint") for b in bounds])
+    return F.aggregate(
+        F.array(*map(F.lit, steps)), F.lit(0),
+        lambda at, by: at + F.when(F.col(order_col) >= F.element_at(limits, at + by), by).otherwise(0)).cast("bigint")
 
 
 def auto_bucket(df: DataFrame, order_col: str, width: int | None = None,
                 target_rows: int = DEFAULT_TARGET_ROWS, source: DataFrame | None = None) -> Column:
-    """Bucket column for ``order_col``: a fixed ``width`` or one sized from the data.
+    """Bucket column for ``order_col``: a fixed ``width``, or cut at quantiles of the data.
 
     ``source`` is a cheaper frame with the same ``order_col`` values (usually
-    the scanned table) to size buckets from, so a derived ``df`` is not
+    the scanned table) to find the quantiles in, so a derived ``df`` is not
     computed twice.
     """
     if width:
         return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
-    low, w = bucket_spec(source if source is not None else df, order_col, target_rows)
-    return bucket_of(order_col, low, w)
+    return bucket_of(order_col, bucket_bounds(source if source is not None else df, order_col, target_rows))
 
 
 def _last_n(arr: Column, n: int) -> Column:
@@ -169,11 +176,7 @@ def prefix_max(df: DataFrame, order_col: str, value: Column, out_col: str, *,
     ``value`` may be any orderable column, structs included.
     """
     b = "_pbkt"
-    if width is None:
-        low, width = bucket_spec(source if source is not None else df, order_col, target_rows)
-    else:
-        low = 0
-    base = df.withColumn(b, bucket_of(order_col, low, width)).withColumn("_pval", value)
+    base = df.withColumn(b, auto_bucket(df, order_col, width, target_rows, source)).withColumn("_pval", value)
     per_bucket = base.groupBy(b).agg(F.max("_pval").alias("_bmax"))
     prior = per_bucket.select(
         F.col(b).alias("_pb"),
