@@ -181,6 +181,11 @@ def url_counts_with_lateness(spark, tables_dir):
     return WM.counts_with_lateness(clicks(spark, tables_dir), 10000, 2000, 60000)
 
 
+def url_count_updates(spark, tables_dir):
+    """Each count a URL's window emits: at its close, and again for every late click."""
+    return WM.count_updates(clicks(spark, tables_dir), 10000, 2000, 60000)
+
+
 def closed_window_user_counts(spark, tables_dir):
     return WM.closed_window_counts(clicks(spark, tables_dir), 10000, 1000)
 
@@ -415,6 +420,14 @@ FROM (SELECT url, (ts_ms // 10000) * 10000 AS s, m FROM w WHERE url IS NOT NULL)
 WHERE m IS NULL OR m < s + 10000 + 60000
 GROUP BY url, s"""
 
+URL_COUNT_UPDATES_SQL = "WITH " + _WATERMARK_CTE.format(delay=2000) + """,
+k AS (SELECT url, seq, (ts_ms // 10000) * 10000 AS s, coalesce(m >= (ts_ms // 10000) * 10000 + 10000, false) AS late FROM w
+      WHERE url IS NOT NULL AND (m IS NULL OR m < (ts_ms // 10000) * 10000 + 70000)),
+n AS (SELECT *, row_number() OVER (PARTITION BY url, s ORDER BY seq) AS views FROM k)
+SELECT url, epoch_ms(s) AS window_start, epoch_ms(s + 10000) AS window_end, max(views) AS views, NULL AS late_seq
+FROM n WHERE NOT late GROUP BY url, s
+UNION ALL SELECT url, epoch_ms(s), epoch_ms(s + 10000), views, seq FROM n WHERE late"""
+
 CLOSED_WINDOW_USER_COUNTS_SQL = "WITH " + _WATERMARK_CTE.format(delay=1000) + """
 SELECT user_name, epoch_ms(s) AS window_start, epoch_ms(s + 10000) AS window_end,
        CAST(count(*) AS BIGINT) AS clicks

@@ -1,10 +1,9 @@
 """Order payment timeouts on a stream, with per-order state and event-time timers.
 
-Each order keeps its pending creations.  A payment settles every pending
-creation before it: 'paid' when it came less than the limit after the
-creation, 'timeout' otherwise.  A creation still pending when the watermark
-passes its deadline times out.  Rows of a key arrive unsorted within a batch,
-so the state function sorts them by (ts_ms, seq) first.
+Creations and payments of an order wait in Spark's state store.  A creation is
+decided once the watermark has passed its next payment or its deadline, when no
+earlier row can arrive any more.  So the order of arrival doesn't matter, and a
+payment may come before its creation.
 """
 
 from __future__ import annotations
@@ -19,44 +18,46 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 OUTPUT_SCHEMA = ("order_id string, create_seq bigint, user_id string, create_ms bigint, status string, "
                  "pay_ms bigint")
-STATE_SCHEMA = "pending string"
+STATE_SCHEMA = "waiting string"
 
 
-def _settle(order_id, pending, rows, limit_ms):
-    """Apply sorted rows to pending creations; returns (results, still_pending)."""
-    out = []
-    for r in rows:
-        if r["event_type"] == "create":
-            pending.append({"seq": int(r["seq"]), "user": r["user_id"], "ts": int(r["ts_ms"])})
-        elif r["event_type"] == "pay":
-            for c in pending:
-                paid = int(r["ts_ms"]) - c["ts"] < limit_ms
-                out.append((order_id, c["seq"], c["user"], c["ts"], "paid" if paid else "timeout",
-                            int(r["ts_ms"]) if paid else None))
-            pending = []
-    return out, pending
+def _decided(waiting: list[list], watermark_ms: int, limit_ms: int) -> tuple[list[tuple], list[list], int | None]:
+    """Split waiting rows (ts_ms, seq, event_type, user_id), in order: results, what still waits, and the next time to look."""
+    results, still, times, pay_ms = [], [], [], None
+    for row in reversed(waiting):
+        ts_ms, seq, event_type, user_id = row
+        if event_type == "pay":
+            pay_ms = ts_ms
+            due = ts_ms
+        else:
+            paid = pay_ms is not None and pay_ms - ts_ms < limit_ms
+            due = pay_ms if paid else ts_ms + limit_ms
+            if due < watermark_ms:
+                results.append((seq, user_id, ts_ms, "paid" if paid else "timeout", pay_ms if paid else None))
+        if due >= watermark_ms:
+            still.append(row)
+            times.append(due)
+    # A payment is needed as long as a creation before it waits.
+    oldest = min((r[0] for r in still if r[2] == "create"), default=None)
+    if oldest is not None:
+        still += [r for r in waiting if r[2] == "pay" and r[0] >= oldest and r not in still]
+    return results, sorted(still), min(times, default=None)
 
 
 def _timeouts(key, batches: Iterator[pd.DataFrame], state: GroupState, limit_ms: int):
-    order_id = key[0]
-    pending = json.loads(state.get[0]) if state.exists else []
-    results = []
-    if state.hasTimedOut:
-        wm = state.getCurrentWatermarkMs()
-        due = [c for c in pending if c["ts"] + limit_ms <= wm]
-        results += [(order_id, c["seq"], c["user"], c["ts"], "timeout", None) for c in due]
-        pending = [c for c in pending if c["ts"] + limit_ms > wm]
-    else:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_ms", "seq"])
-        settled, pending = _settle(order_id, pending, rows.to_dict("records"), limit_ms)
-        results += settled
-    if pending:
-        state.update((json.dumps(pending),))
-        state.setTimeoutTimestamp(min(c["ts"] for c in pending) + limit_ms)
-    else:
+    waiting = json.loads(state.get[0]) if state.exists else []
+    if not state.hasTimedOut:
+        for rows in batches:
+            rows = rows[rows["event_type"].isin(["create", "pay"])]
+            waiting += [[int(t), int(s), e, u] for t, s, e, u in zip(rows["ts_ms"], rows["seq"], rows["event_type"], rows["user_id"], strict=True)]
+    watermark = state.getCurrentWatermarkMs()
+    results, waiting, look_at = _decided(sorted(waiting), watermark, limit_ms)
+    if waiting:
+        state.update((json.dumps(waiting),))
+        state.setTimeoutTimestamp(max(look_at, watermark + 1))
+    elif state.exists:
         state.remove()
-    cols = ["order_id", "create_seq", "user_id", "create_ms", "status", "pay_ms"]
-    frame = pd.DataFrame(results, columns=cols)
+    frame = pd.DataFrame([(key[0], *r) for r in results], columns=["order_id", "create_seq", "user_id", "create_ms", "status", "pay_ms"])
     frame["pay_ms"] = frame["pay_ms"].astype("Int64")
     yield frame
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.plans import cdc, clicks, events, io, lines, traffic
+from shoplens.plans import cdc, clicks, events, io, lines, reports, traffic
 from shoplens.testing.compare import diff
 
 JOBS = [
@@ -87,6 +87,12 @@ JOBS = [
     (traffic.wrapped_envelopes, traffic.WRAPPED_ENVELOPES_SQL),
     (traffic.visitor_first_last, traffic.VISITOR_FIRST_LAST_SQL),
     (clicks.click_documents, clicks.CLICK_DOCUMENTS_SQL),
+    (clicks.url_count_updates, clicks.URL_COUNT_UPDATES_SQL),
+    (reports.visitor_retention, reports.VISITOR_RETENTION_SQL),
+    (reports.session_conversion, reports.SESSION_CONVERSION_SQL),
+    (reports.product_funnel, reports.PRODUCT_FUNNEL_SQL),
+    (reports.refreshed_order_report, reports.REFRESHED_ORDER_REPORT_SQL),
+    (reports.compacted_history, reports.COMPACTED_HISTORY_SQL),
 ]
 
 
@@ -100,6 +106,12 @@ def test_job_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert diff(job(spark, odd_dir), sql, odd_dir) is None
 
 
+def test_order_report_refreshed_twice_stays_the_same(spark, small_dir, scratch):
+    once = reports.refreshed_order_report(spark, small_dir, scratch + "/report")
+    rows = sorted(map(tuple, once.collect()))
+    assert rows and sorted(map(tuple, reports.refreshed_order_report(spark, small_dir, scratch + "/report").collect())) == rows
+
+
 def test_results_are_not_empty(spark, small_dir):
     for job in (traffic.channel_pv_uv_report, clicks.click_leader, cdc.replicas, events.payment_matches):
         assert job(spark, small_dir).limit(1).count() == 1

@@ -219,6 +219,19 @@ def test_order_timeouts_stream_equals_batch(spark, scratch):
     assert got == expected
 
 
+def test_payment_that_arrives_before_its_order_counts(spark, scratch):
+    from shoplens.streaming.patterns import payment_timeouts
+    base, schema = 10 ** 9, "seq bigint, user_id string, order_id string, event_type string, ts_ms bigint"
+    batches = [[(1, "u1", "o1", "pay", base + 50000)], [(2, "u1", "o1", "create", base + 1000), (3, "u2", "o2", "create", base + 2000)],
+               [(4, "z", "end", "modify", base + 10 ** 10)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(scratch, "orders", f"f{i}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(scratch, "orders", "*"))
+    _run_to_memory(payment_timeouts(stream), "early_payments", os.path.join(scratch, "ck"))
+    got = sorted((r["order_id"], r["status"], r["pay_ms"]) for r in spark.table("early_payments").collect())
+    assert got == [("o1", "paid", base + 50000), ("o2", "timeout", None)]
+
+
 def test_history_join_stream_with_and_without_retention(spark, scratch):
     from shoplens.streaming import joins as SJ
     base = 10 ** 9
