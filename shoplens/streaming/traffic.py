@@ -26,7 +26,7 @@ from ..operators import envelope as E
 from ..operators import traffic as T
 from ..operators import visitors as V
 from ..sinks.counters import CounterStore
-from ..sources.topics import stream_landing
+from ..sources.topics import POSITION, stream_landing
 from .state import BatchTable
 
 DIMENSIONS = ["channel_id", "country", "province", "city", "network", "browser"]
@@ -106,9 +106,17 @@ class TrafficStreamJob:
         return self.counters.totals()
 
     def start(self, landing_folder: str, checkpoint: str, trigger_seconds: int | None = 3,
-              available_now: bool = False, max_files_per_trigger: int | None = None):
+              available_now: bool = False, max_files_per_trigger: int | None = None,
+              copies_within: str | None = None):
+        """Run the job.  A record that lands again counts once, in whatever batch it comes.
+
+        Spark's state store remembers every position seen.  ``copies_within`` bounds
+        that state: then records that land later than it, by broker time, are dropped.
+        """
         source = stream_landing(self.spark, landing_folder, LANDING_SCHEMA, max_files_per_trigger,
-                                dedupe_within=None)
+                                dedupe_within=copies_within)
+        if copies_within is None:
+            source = source.dropDuplicates(POSITION)
         writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
         if available_now:
             writer = writer.trigger(availableNow=True)

@@ -28,6 +28,19 @@ def test_traffic_stream_equals_batch(spark, small_dir, scratch):
     assert sorted(spark_rows(got)[1]) == sorted(spark_rows(expected)[1])
 
 
+def test_records_that_land_again_in_a_later_batch_count_once(spark, small_dir, scratch):
+    raw = read_table(spark, small_dir, "browse_messages").where("kafka_offset % 5 = 0")
+    for i in range(2):
+        raw.coalesce(1).write.parquet(os.path.join(scratch, "landing", f"part-{i}"))
+    job = TrafficStreamJob(spark, os.path.join(scratch, "out"))
+    job.start(os.path.join(scratch, "landing", "*"), os.path.join(scratch, "checkpoint"), available_now=True,
+              max_files_per_trigger=1).awaitTermination()
+    raw.write.parquet(os.path.join(scratch, "tables", "browse_messages.parquet"))
+    expected = TP.traffic_serving_rows(spark, os.path.join(scratch, "tables"))
+    got = job.totals().select("metric", "row_key", "measure", F.col("value").cast("bigint").alias("value"))
+    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(expected)[1])
+
+
 def test_traffic_batch_replay_is_idempotent(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "browse_messages")
     job = TrafficStreamJob(spark, os.path.join(scratch, "out"))
