@@ -199,6 +199,8 @@ def test_stream_reconciliation_equals_batch(spark, scratch):
     rows = [(1, "1", "app", None, 1000), (2, "2", "app", None, 2000), (3, "3", "app", None, 3000),
             (4, "1", "third-party", "success", 3000), (5, "3", "third-party", "success", 4000),
             (6, "4", "third-party", "fail", 5000), (7, "5", "app", None, 0), (8, "5", "third-party", "ok", 60000),
+            # The earlier app record of this order arrives last, and only it is near enough.
+            (10, "6", "app", None, 8000), (11, "6", "app", None, 1000), (12, "6", "third-party", "ok", 2000),
             (90, "end", "app", None, 10 ** 7), (91, "end", "third-party", "ok", 10 ** 7)]
     rows = [r[:4] + (r[4] + base if r[4] < 10 ** 7 else r[4],) for r in rows]
     pay = spark.createDataFrame(rows, "seq bigint, order_id string, origin string, status string, ts_ms bigint")
