@@ -13,10 +13,10 @@ components of those links.
    similarity 0.8 miss every common bucket with a chance of about 3 in a million.
 4. In every bucket all members are compared with its smallest id: first by the
    similarity that the registers suggest, corrected for chance collisions, then
-   on the full sets. Buckets that still hold several groups try another member
-   in its place. What remains apart is compared pair by pair, unless the windows
-   that a text shares with any other are too few for a link. So no link is lost,
-   and large groups of copies don't form all their pairs.
+   on the full sets. Buckets that still hold several groups compare them with a
+   typical member of the largest one. What remains apart can only link if it differs from
+   that member in the same windows, and only such pairs are compared. So no link
+   is lost, and large groups of copies don't form all their pairs.
 
 Null and empty texts have no windows and link with nothing. Repeated rows and
 equal texts share a group. An empty table gives an empty result.
@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from shoplens.llm.graph import connected_components
 from shoplens.llm.store import stored
@@ -36,12 +37,12 @@ from shoplens.llm.words import mixed, span_hashes, text_slices, windows, word_bo
 
 WINDOW = 4
 SIMILAR = 80  # per cent
+GAP, SPAN = 100 - SIMILAR, 100 + SIMILAR
 REGISTER_BITS = 8
 REGISTERS = 1 << REGISTER_BITS
 BAND = 6
 BANDS = REGISTERS // BAND
 CHANCE = 0.03  # that registers of different hashes are equal
-PIVOTS = 1  # members that each divided bucket is compared with before all others
 LEAST_ESTIMATE = 0.62  # over five standard deviations below 0.8 for 256 registers
 BORROW = np.argsort(np.random.default_rng(17).random((REGISTERS, REGISTERS)), axis=1)
 
@@ -130,26 +131,55 @@ def distinct_pairs(rows: DataFrame, a: Column, b: Column) -> DataFrame:
 
 
 def divided_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (bucket, class_id, component) of the buckets that hold more than one group."""
-    named = (members.join(groups, F.col("class_id") == F.col("id"), "left")
-             .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")))
+    """Members of the buckets that hold more than one group, with their ``component``."""
+    named = (members.join(groups.withColumnsRenamed({"id": "class_id"}), "class_id", "left")
+             .withColumn("component", F.coalesce("component", "class_id")))
     divided = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     return stored(named.join(divided.select("bucket"), "bucket"), "divided-buckets")
 
 
-def shared_sizes(named: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """For each class in ``named``: the size of its set, and how much of it any other of these classes shares.
+def with_pivots(named: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add to each bucket its largest group, ``main``, and that group's most typical class, ``pivot``.
 
-    No pair can have more in common, which rules out most pairs exactly.
+    A typical class shares buckets with many others.
     """
-    ids = stored(named.select("class_id").distinct(), "unsettled-ids")
-    texts = docs.select(F.col("doc_id").alias("class_id"), "text").join(ids, "class_id", "left_semi").dropDuplicates(["class_id"])
-    windows_of = texts.select("class_id", F.explode(shingle_set("text")).alias("window"))
-    alone = windows_of.groupBy("window").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id")).filter("n = 1")
-    alone = alone.groupBy("class_id").agg(F.count("*").alias("alone"))
-    sizes = classes.select("class_id", F.col("n_shingles").alias("size")).join(ids, "class_id")
-    sizes = sizes.join(alone, "class_id", "left").withColumn("shared", F.col("size") - F.coalesce("alone", F.lit(0)))
-    return stored(sizes.drop("alone"), "shared-sizes")
+    typical = (members.groupBy("class_id").agg(F.sum("members").alias("shares")).join(groups.withColumnsRenamed({"id": "class_id"}), "class_id", "left")
+               .groupBy(F.coalesce("component", "class_id").alias("main")).agg(F.max(F.struct("shares", "class_id")).alias("top")).select("main", F.col("top.class_id").alias("pivot")))
+    largest = (named.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"))
+               .select("bucket", F.col("top.component").alias("main")))
+    return named.join(largest.join(typical, "main"), "bucket")
+
+
+def pairs_by_difference(named: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that may link, although no pivot links their groups.
+
+    Let D be the windows in which a set and its pivot differ. Sets x and m link if
+    SPAN * |x ^ m| <= GAP * (|x| + |m|), and |x ^ m| = |Dx| + |Dm| - 2 * |Dx & Dm|.
+    If x doesn't link with the pivot, it follows that it shares over half of Dm, up
+    to a term for the sizes. So x holds one of any choice of the other windows of Dm
+    and one more. The rarest are chosen, so a large group of copies meets only the
+    sets that changed alike.
+    """
+    placed = stored(named.select("pivot", "class_id", "component").distinct(), "unsettled")
+    ids = placed.select("class_id").union(placed.select("pivot")).distinct()
+    texts = docs.select(F.col("doc_id").alias("class_id"), "text").join(ids, "class_id", "left_semi")
+    sets = stored(texts.dropDuplicates(["class_id"]).select("class_id", shingle_set("text").alias("shingles")), "unsettled-sets")
+    main = groups.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
+    apart = (placed.join(main, "pivot", "left").withColumn("main", F.coalesce("main", "pivot")).join(sets, "class_id").join(sets.withColumnsRenamed({"class_id": "pivot", "shingles": "base"}), "pivot")
+             .withColumn("differing", F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")))
+             .select("pivot", "class_id", "component", "main", "differing", F.size("differing").alias("apart"), F.size("shingles").alias("size"), F.size("base").alias("base_size")))
+    apart = stored(apart, "differences")
+    each = apart.withColumn("window", F.explode("differing")).drop("differing")
+    common = each.groupBy("pivot", "window").agg(F.count("*").alias("n"))
+    needed = F.floor((GAP * (F.col("base_size") - F.col("size")) + SPAN * F.col("apart")) / (2 * SPAN))
+    rank = F.row_number().over(Window.partitionBy("pivot", "class_id").orderBy("n", "window"))
+    chosen = each.join(common, ["pivot", "window"]).withColumn("rank", rank).filter((F.col("rank") <= F.col("apart") - needed) & (F.col("n") > 1))
+    chosen = chosen.select("pivot", "window", F.col("main").alias("other_main"), *(F.col(c).alias(f"other_{c}") for c in ("class_id", "component", "apart", "size")))
+    outside = each.filter("component <> main").select("pivot", "window", "class_id", "component", "apart", "size")
+    once = (F.col("other_component") == F.col("other_main")) | (F.col("class_id") < F.col("other_class_id"))
+    close = SPAN * F.abs(F.col("apart") - F.col("other_apart")) <= GAP * (F.col("size") + F.col("other_size"))
+    pairs = outside.join(chosen, ["pivot", "window"]).filter((F.col("component") != F.col("other_component")) & once & close)
+    return distinct_pairs(pairs, F.col("class_id"), F.col("other_class_id"))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -168,22 +198,14 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     # Buckets of three and more may hide links between members that don't match the smallest.
-    # Other members take its place first, which joins large groups without forming their pairs.
-    members = members.filter("members > 2").select("bucket", "class_id")
-    for turn in range(PIVOTS):
-        named = divided_buckets(members, groups)
-        order = F.xxhash64("bucket", "class_id", F.lit(turn))
-        pivots = named.groupBy("bucket").agg(F.min_by(F.struct("class_id", "component"), order).alias("pivot"))
-        pairs = named.join(pivots, "bucket").filter("component <> pivot.component")
-        links = links.union(confirmed(distinct_pairs(pairs, F.col("class_id"), F.col("pivot.class_id")), classes, docs))
-        links = stored(links, "links")
-        groups = connected_components(links)
-    named = divided_buckets(members, groups)
-    named = named.join(shared_sizes(named, classes, docs), "class_id")
-    others = named.withColumnsRenamed({"class_id": "other_id", "component": "other", "size": "other_size", "shared": "other_shared"})
-    most = F.least("shared", "other_shared")
-    pairs = named.join(others, "bucket").filter((F.col("component") < F.col("other")) & (100 * most >= SIMILAR * (F.col("size") + F.col("other_size") - most)))
-    more = stored(confirmed(distinct_pairs(pairs, F.col("class_id"), F.col("other_id")), classes, docs), "links")
+    # The most typical class of the largest group takes its place, and what then remains apart is compared by differences from it.
+    named = divided_buckets(members.filter("members > 2").select("bucket", "class_id"), groups)
+    named = stored(with_pivots(named, members, groups), "pivots")
+    pairs = named.filter("component <> main")
+    links = stored(links.union(confirmed(distinct_pairs(pairs, F.col("class_id"), F.col("pivot")), classes, docs)), "links")
+    groups = connected_components(links)
+    named = divided_buckets(named.select("bucket", "class_id", "pivot"), groups)
+    more = stored(confirmed(pairs_by_difference(named, groups, docs), classes, docs), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
