@@ -17,6 +17,7 @@ replaying a batch recomputes it from the previous version.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +46,12 @@ class LoginAlertStreamJob:
 
     def _clock(self, before: int):
         try:
-            clock = self.spark.read.parquet(f"{self.root}/clock").where(F.col("batch_id") < before)
-        except Exception:
+            clock = self.spark.read.schema("max_ts BIGINT, batch_id BIGINT").parquet(f"{self.root}/clock")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None, None
+        clock = clock.where(F.col("batch_id") < before)
         row = clock.agg(F.max("batch_id").alias("b"), F.max("max_ts").alias("m")).first()
         return row["b"], row["m"]
 
