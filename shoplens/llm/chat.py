@@ -7,18 +7,22 @@ can be read back exactly.
 
 Turns go by turn number (null last), then role and text; repeated rows stay. A
 null role or text counts as empty. A conversation whose turns break the order
-is still formatted whole and names its first wrong turn. One conversation makes
-one row, so it has to fit in memory.
+is still formatted whole and names its first wrong turn. ``formatted`` makes one
+row of each conversation, which has to fit in memory. ``digests`` handles turns
+one by one, so that conversations can have any length.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 START = "start"
 
@@ -94,3 +98,76 @@ def read_back(segments: Column, template: ChatTemplate | None = None) -> Column:
         return pa.StructArray.from_arrays([turns, pa.array(learned, pa.string())], ["turns", "loss_text"])
 
     return read(segments)
+
+
+def turns_read_back(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Format each turn by itself and read it back: role, text, loss (whether the text is inside the loss) and formatted_chars."""
+    fields = StructType([StructField("role", StringType()), StructField("text", StringType()), StructField("loss", BooleanType()), StructField("formatted_chars", LongType())])
+
+    @F.arrow_udf(fields)
+    def apply(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        done = []
+        for role, text in zip(roles.to_pylist(), texts.to_pylist(), strict=True):
+            segments, _ = template.format([(role or "", text or "")])
+            whole = "".join(part for part, _ in segments)
+            done.append((*template.read(whole)[0], any(loss for _, loss in segments), len(whole)))
+        columns = zip(*done, strict=True) if done else ((), (), (), ())
+        types = (pa.string(), pa.string(), pa.bool_(), pa.int64())
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], fields.names)
+
+    return rows.select("conv_id", "turn", F.col("role").isNotNull().alias("named"), apply("role", "text").alias("back")).select("conv_id", "turn", "named", "back.*")
+
+
+class Digest:
+    """What is known of a conversation after some of its turns."""
+
+    def __init__(self) -> None:
+        self.turns, self.loss, self.role, self.wrong = sha256(), sha256(), START, None
+        self.n_turns = self.loss_chars = self.formatted_chars = 0
+
+    def add(self, template: ChatTemplate, role: str, text: str, loss: bool, formatted_chars: int) -> None:
+        if self.wrong is None and role not in template.follows.get(self.role, frozenset()):
+            self.wrong = self.n_turns
+        self.role = role
+        self.turns.update(f"{role}\n{text}\n".encode())
+        if loss:
+            self.loss.update(text.encode())
+            self.loss_chars += len(text)
+        self.n_turns += 1
+        self.formatted_chars += formatted_chars
+
+    def row(self) -> tuple:
+        return self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.formatted_chars, self.wrong
+
+
+def digests(rows: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
+    """Format all turns, read them back, and digest the turns and the loss text of each conversation.
+
+    Turns are formatted wherever they lie. A digest depends on the order of turns, so
+    each conversation then streams through one task, which holds one batch of turns.
+    """
+    template = template or ChatTemplate()
+    result = StructType([StructField("conv_id", rows.schema["conv_id"].dataType), StructField("n_turns", LongType()), StructField("turns_sha256", StringType()),
+                         StructField("loss_chars", LongType()), StructField("loss_sha256", StringType()), StructField("formatted_chars", LongType()), StructField("first_wrong_turn", IntegerType())])
+    types = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int32())
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ended(done: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done, strict=True), (kind, *types), strict=True)], result.names)
+
+        current, state, kind = None, None, None
+        for batch in batches:
+            done, kind = [], batch.schema.field(0).type
+            for conv, *turn in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if state is None or conv != current:
+                    if state:
+                        done.append((current, *state.row()))
+                    current, state = conv, Digest()
+                state.add(template, *turn)
+            if done:
+                yield ended(done, kind)
+        if state:
+            yield ended([(current, *state.row())], kind)
+
+    turns = turns_read_back(rows, template).repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").isNull(), "turn", "named", "role", "text")
+    return turns.select("conv_id", "role", "text", "loss", "formatted_chars").mapInArrow(digest, result)

@@ -34,12 +34,7 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chat_digests(rows: DataFrame) -> DataFrame:
     """Format all conversations, read them back from the output, and digest turns and loss text."""
-    done = chat.formatted(rows).withColumn("back", chat.read_back(F.col("segments")))
-    turns = F.array_join(F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return done.select(
-        "conv_id", F.size("back.turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
-        F.length("back.loss_text").cast("long").alias("loss_chars"), F.sha2("back.loss_text", 256).alias("loss_sha256"),
-        F.length(F.array_join("segments.text", "")).cast("long").alias("formatted_chars"), "first_wrong_turn")
+    return chat.digests(rows)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
