@@ -1,11 +1,14 @@
 """Find the licence of every file in a tree, from its own text or from the directories above.
 
-Sentences that mention a licence or copyright are compared with known notices by
-the cosine of their TF-IDF vectors. Licence files also stand for their directory:
+Whole texts, comments and paragraphs that mention a licence or copyright are
+compared with full licence texts and standard headers by the cosine of their
+TF-IDF vectors over word pairs, with comment marks removed and lines joined.
+Single sentences are compared with short notices over words. An SPDX tag counts
+by its first identifier. Licence files also stand for their directory:
 a file without a notice of its own inherits from the nearest directory above it
 that has one.
 
-Equal sentences are scored once, and document frequencies count every
+Equal passages are scored once, and document frequencies count every
 occurrence. Ties go to the licence that sorts first. Null and empty texts have no
 notice but can inherit. Files with a null path have no directory. Repeated rows
 get equal results.
@@ -13,6 +16,8 @@ get equal results.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,14 +36,53 @@ NOTICES = (
     ("MIT", "Released under the MIT License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
 )
+# Passages start with a line break, which a sentence never holds; they are compared by word pairs.
+PASSAGE = "\n"
+TAG = "SPDX-License-Identifier: "
+
+
+def known_passages() -> tuple[tuple[str, str], ...]:
+    """Full licence texts, standard headers and the first paragraph of each header."""
+    found = []
+    for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = file.read_text("utf-8")
+        name = file.name.removesuffix(".txt").removesuffix(".header")
+        found += [(name, PASSAGE + part) for part in ((text, text.split("\n\n")[0]) if file.name.endswith(".header.txt") else (text,))]
+    return tuple(found)
+
+
+def known_tags(names: list[str]) -> tuple[tuple[str, str], ...]:
+    return tuple((name, TAG + name + end) for name in names for end in (("", "+", "-only", "-or-later") if "GPL" in name else ("",)))
+
+
+PASSAGES = known_passages()
+TEMPLATES = NOTICES + PASSAGES + known_tags(sorted({name for name, _ in NOTICES + PASSAGES}))
 CUE = r"(?i)licen[sc]|copyright|spdx|creative commons"
 SENTENCE_END = r"\n|(?<=[.!?;])[ \t]+"
+MARK = r"(?:/\*+|\*+/|\*+|//+!?|#+|;+|--+>?|%+|<!--+|dnl\b|(?i:rem)\b)"
+COMMENT = rf"(?m)(?:^[ \t]*+{MARK}[^\n]*+\n?+)++|/\*(?s:.*?)\*/|<!--(?s:.*?)-->|\"\"\"(?s:.*?)\"\"\""
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 LEAST_COSINE = 0.75
 
 
 def terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-]\p{N}+)*"), F.lit(0))
+    """The words of a sentence, an SPDX tag being one word, or the word pairs of a passage."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"spdx-license-identifier: [a-z0-9.+-]+|[\p{L}\p{N}]+(?:[.-]\p{N}+)*"), F.lit(0))
+    pairs = F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("b")), lambda p: F.concat_ws(" ", p["a"], p["b"]))
+    return F.when(text.startswith(PASSAGE), pairs).otherwise(words)
+
+
+def candidates(text: Column) -> Column:
+    """Everything in a text that may be a notice: passages, sentences and SPDX tags."""
+    plain = lambda t: F.regexp_replace(t, rf"(?m)^[ \t]*{MARK}[ \t]*|[ \t]*(?:\*+/|--+>|\*+)?[ \t]*$", "")
+    joined = lambda t: F.trim(F.regexp_replace(t, r"\s+", " "))
+    paragraphs = F.transform(F.split(plain(text), r"\n\s*\n"), joined)
+    passages = F.concat(F.array(text), F.regexp_extract_all(text, F.lit(COMMENT), F.lit(0)))
+    passages = F.concat(F.transform(passages, lambda t: joined(plain(t))), paragraphs)
+    sentences = F.concat(F.split(plain(text), SENTENCE_END), F.flatten(F.transform(paragraphs, lambda t: F.split(t, SENTENCE_END))))
+    tags = F.transform(F.regexp_extract_all(text, F.lit(r"(?i)SPDX-License-Identifier:[ \t(]*([a-z0-9.+-]+)"), F.lit(1)), lambda t: F.concat(F.lit(TAG), t))
+    every = F.concat(F.transform(passages, lambda t: F.concat(F.lit(PASSAGE), t)), sentences, tags)
+    return F.when(text.rlike(CUE), F.array_distinct(F.filter(every, lambda t: t.rlike(CUE))))
 
 
 def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -47,11 +91,12 @@ def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> D
 
 
 def scored_sentences(sentences: DataFrame, notices: DataFrame) -> DataFrame:
-    """The best licence and cosine of each distinct sentence in ``sentences`` (sentence)."""
-    seen = stored(sentences.groupBy("sentence").agg(F.count("*").alias("times")).withColumn("terms", terms(F.col("sentence"))), "sentences")
+    """The best licence and cosine of each distinct sentence or passage in ``sentences`` (sentence), which is named by its digest."""
+    times = sentences.groupBy("sentence").agg(F.count("*").alias("times"))
+    seen = stored(times.select(F.md5("sentence").alias("sentence"), "times", terms(F.col("sentence")).alias("terms")), "sentences")
     total = seen.agg(F.sum("times").alias("total"))
     frequency = seen.select("times", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.sum("times").alias("found"))
-    known = notices.select("licence", "notice", F.explode(terms(F.col("notice"))).alias("term")).groupBy("licence", "notice", "term").agg(F.count("*").alias("tf"))
+    known = notices.select("licence", F.md5("notice").alias("notice"), F.explode(terms(F.col("notice"))).alias("term")).groupBy("licence", "notice", "term").agg(F.count("*").alias("tf"))
     counted = seen.select("sentence", F.explode("terms").alias("term")).groupBy("sentence", "term").agg(F.count("*").alias("tf"))
     # A single row holds the number of sentences.
     idf = stored(frequency.join(F.broadcast(total)).select("term", (F.log((F.col("total") + 1) / (F.col("found") + 1)) + 1).alias("idf"), "total"), "term-weights")
@@ -68,17 +113,19 @@ def scored_sentences(sentences: DataFrame, notices: DataFrame) -> DataFrame:
     return best.select("sentence", F.col("best.licence").alias("licence"), (-F.col("best.distance")).alias("cosine"))
 
 
-def file_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least_cosine: float = LEAST_COSINE) -> DataFrame:
+def file_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = TEMPLATES, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """Add licence, cosine and ``licence_from`` to ``files`` (path, text and others), and drop the text.
 
     ``licence_from`` is ``text`` for a notice in the file, or else the directory it comes from.
     """
     others = [c for c in files.columns if c not in ("text", "licence", "cosine", "licence_from", "directory", "notices")]
-    lines = F.when(F.col("text").rlike(CUE), F.filter(F.split("text", SENTENCE_END), lambda s: s.rlike(CUE)))
-    files = stored(files.withColumns({"notices": F.array_distinct(lines), "directory": F.regexp_extract("path", "^(.*)/[^/]*$", 1)}).select(*others, "directory", "notices"), "files")
+    passages = files.select(F.explode(candidates(F.col("text"))).alias("sentence"))
+    known_notices = stored(notice_table(files.sparkSession, notices), "notices")
+    known = stored(scored_sentences(passages, known_notices).filter(F.col("cosine") >= least_cosine), "known-sentences")
+    digests = F.transform(candidates(F.col("text")), F.md5)
+    files = stored(files.withColumns({"notices": digests, "directory": F.regexp_extract("path", "^(.*)/[^/]*$", 1)}).select(*others, "directory", "notices"), "files")
 
     named = files.select("path", "directory", F.explode("notices").alias("sentence"))
-    known = stored(scored_sentences(named, notice_table(files.sparkSession, notices)).filter(F.col("cosine") >= least_cosine), "known-sentences")
     best = F.min(F.struct((-F.col("cosine")).alias("distance"), "licence")).alias("best")
     by_notices = files.filter("notices is not null").select("notices").distinct()
     own = by_notices.select("notices", F.explode("notices").alias("sentence")).join(known, "sentence").groupBy("notices").agg(best)
