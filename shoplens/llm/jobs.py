@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, language, mixing, pieces, quality, secrets
+from shoplens.llm import byte_pairs, chat, language, mixing, pieces, quality, secrets
 from shoplens.llm.near_copies import near_copy_groups
 from shoplens.llm.neighbours import nearest_neighbours
 from shoplens.llm.shards import balanced_shards
@@ -32,6 +32,14 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded with the public 49k byte-pair vocabulary and decoded again."""
+    model = byte_pairs.BytePairModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = byte_pairs.with_token_ids(_documents(spark, tables_dir).select("doc_id", "text"), "text", "ids", model)
+    both = byte_pairs.with_token_text(ids.select("doc_id", "ids"), "ids", "decoded", model)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def chat_digests(rows: DataFrame) -> DataFrame:
     """Format all conversations, read them back from the output, and digest turns and loss text."""
     return chat.digests(rows)
