@@ -20,7 +20,6 @@ import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from heapq import heapify, heappop, heappush
 from typing import Any
 
 import numpy as np
@@ -28,11 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from shoplens.llm.merge_queue import merged
 from shoplens.llm.slices import with_sliced
 
 REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 64
-PLACE = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
@@ -40,8 +39,7 @@ class BytePairModel:
     """Vocabulary and merges of a tokenizer file, with the file's own rules for normalising and splitting text."""
 
     symbols: dict[str, int]
-    ranks: dict[tuple[int, int], int]
-    made: list[int]  # by rank: the symbol that the pair makes
+    pairs: dict[tuple[int, int], int]  # rank << 32 | the symbol that the pair makes
     word_end: str
     special: dict[str, int]
     special_strings: re.Pattern
@@ -53,6 +51,9 @@ class BytePairModel:
         """One encoder for each Python process, which remembers words from task to task."""
         return Encoder(self)
 
+    def __getstate__(self) -> dict[str, Any]:
+        return {name: value for name, value in vars(self).items() if name != "encoder"}
+
     @staticmethod
     def load(path: str) -> BytePairModel:
         from tokenizers import Tokenizer
@@ -66,42 +67,18 @@ class BytePairModel:
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] or re.search(r"\s", t["content"]) for t in special):
             raise ValueError("special tokens must be plain strings without white space")
         symbols, word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        ranks = {(symbols[a], symbols[b]): rank for rank, (a, b) in enumerate(pairs)}
-        made = [symbols[a + b] for a, b in pairs]
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        pairs = {(symbols[a], symbols[b]): rank << 32 | symbols[a + b] for rank, (a, b) in enumerate(merges)}
         own = {t["content"]: t["id"] for t in special}
         shown = [""] * (max([*symbols.values(), *own.values()]) + 1)
         for text, i in [*symbols.items(), *own.items()]:
             shown[i] = text
         rules = Tokenizer.from_str(json.dumps(config | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         strings = re.compile("(" + "|".join(map(re.escape, sorted(own, key=len, reverse=True))) + ")")
-        return BytePairModel(symbols, ranks, made, word_end, own, strings, rules, shown)
-
-    def merge(self, word: list[int]) -> list[int]:
-        """Merge a word's symbols in place until no pair is left; returns those that remain."""
-        ranks, made, end = self.ranks, self.made, len(word)
-        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        queue = [rank << 32 | i for i, pair in enumerate(zip(word, word[1:], strict=False)) if (rank := ranks.get(pair)) is not None]
-        heapify(queue)
-        while queue:
-            best = heappop(queue)
-            rank, here = best >> 32, best & PLACE
-            gone = after[here]
-            if gone == end or ranks.get((word[here], word[gone])) != rank:
-                continue  # the pair at this place has changed since
-            word[here], word[gone] = made[rank], -1
-            follower, leader = after[gone], before[here]
-            after[here] = follower
-            if follower < end:
-                before[follower] = here
-                if (rank := ranks.get((word[here], word[follower]))) is not None:
-                    heappush(queue, rank << 32 | here)
-            if leader >= 0 and (rank := ranks.get((word[leader], word[here]))) is not None:
-                heappush(queue, rank << 32 | leader)
-        return [symbol for symbol in word if symbol >= 0]
+        return BytePairModel(symbols, pairs, word_end, own, strings, rules, shown)
 
     def encode_word(self, word: str) -> list[int]:
-        return self.merge([*map(self.symbols.__getitem__, word[:-1]), self.symbols[word[-1] + self.word_end]])
+        return merged([*map(self.symbols.__getitem__, word[:-1]), self.symbols[word[-1] + self.word_end]], self.pairs)
 
     def decode(self, ids: bytes) -> str:
         """The tokens' strings, joined by spaces."""

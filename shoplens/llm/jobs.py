@@ -27,8 +27,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded with the public 32k piece model and decoded again."""
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = _documents(spark, tables_dir).select("doc_id", "text")
-    ids = docs.select("doc_id", pieces.encoded(docs, F.col("text"), model).alias("ids"))
-    both = ids.withColumn("decoded", pieces.decoded(docs, F.col("ids"), model))
+    ids = pieces.with_piece_ids(docs, "text", "ids", model).select("doc_id", "ids")
+    both = pieces.with_piece_text(ids, "ids", "decoded", model)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

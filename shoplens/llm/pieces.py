@@ -4,7 +4,7 @@ A text is cut into words that no vocabulary piece crosses, and equal words of a
 batch are encoded once. All their symbols lie in one flat array. Each round
 finds the best-ranked adjacent pair of every word, merges its occurrences at
 once, and drops words without a pair. Characters outside the vocabulary become
-byte pieces.
+byte pieces. Only words of over LONG_WORD characters merge by a queue instead.
 
 Ids equal those of the sentencepiece library without begin and end ids, for
 models with identity normalisation, a dummy prefix and byte fallback. A null
@@ -16,18 +16,23 @@ from __future__ import annotations
 import codecs
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from shoplens.llm.merge_queue import merged
+from shoplens.llm.slices import with_sliced
 
 MARK = "▁"
 CACHED_WORDS = 200_000
-SLICE_SIZE = 1 << 19
+CACHED_IDS = 1 << 21
+LONG_WORD = 1000
 UNKNOWN_TEXT = " ⁇ "
 NONE = np.iinfo(np.int32).max
 EMPTY = np.int64(-1 << 62)
@@ -160,12 +165,24 @@ class PieceModel:
         step = np.arange(len(place)) - np.repeat(run, np.diff(run, append=len(place)))
         return np.where(np.repeat(alone, np.diff(first, append=len(place))), leading, step % 2 == 0)
 
-    def with_bytes(self, ids: np.ndarray) -> np.ndarray:
-        return np.array([i for s in ids for i in ([s] if s >= 0 else self.byte_ids[list(chr(-1 - s).encode())])], np.int64)
+    @cached_property
+    def pairs(self) -> dict[tuple[int, int], int]:
+        """Rank << 32 | piece, by the two parts of each merge."""
+        used = np.flatnonzero(self.pair_keys != EMPTY)
+        keys, made = self.pair_keys[used], self.pair_ids[used]
+        merges = self.ranks[made].astype(np.int64) << 32 | made
+        return dict(zip(zip((keys >> 32).tolist(), (keys & 0xFFFFFFFF).tolist(), strict=True), merges.tolist(), strict=True))
+
+    def encode_long(self, word: str) -> np.ndarray:
+        """Ids of one word. Rounds would look at a whole long word for each merge, so its pairs wait in a queue."""
+        codes = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.int64)
+        known = self.characters[codes]
+        ids = merged(np.where(known < 0, -2 - codes, known).tolist(), self.pairs)
+        return np.array([i for s in ids for i in ([s] if s >= 0 else self.byte_ids[list(chr(-2 - s).encode())])], np.int32)
 
 
 class Encoder:
-    """Encodes and decodes texts in batches, remembering up to CACHED_WORDS words."""
+    """Encodes and decodes texts in batches, remembering up to CACHED_WORDS words and about CACHED_IDS ids."""
 
     def __init__(self, model: PieceModel):
         self.model = model
@@ -187,14 +204,17 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not seen before."""
-        new = list(words - self.number.keys())
-        if len(self.number) + len(new) > CACHED_WORDS:
+        new = words - self.number.keys()
+        if len(self.number) + len(new) > CACHED_WORDS or len(self.ids) > CACHED_IDS:
             self.forget()
-            new = list(words)
-        found, lengths = self.model.encode_words(new)
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, found])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            new = words
+        long = [w for w in new if len(w) > LONG_WORD]
+        short = [w for w in new if len(w) <= LONG_WORD]
+        found, lengths = self.model.encode_words(short)
+        whole = [self.model.encode_long(w) for w in long]
+        self.number.update(zip([*short, *long], range(len(self.number), len(self.number) + len(new)), strict=True))
+        self.ids = np.concatenate([self.ids, found, *whole])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*lengths, *map(len, whole)], dtype=np.int64)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offset at which each text's ids begin and end."""
@@ -230,45 +250,33 @@ def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np
 codecs.register_error("one-by-one", lambda error: ("\ufffd", error.start + 1))
 
 
-def in_slices(count: int, size_of: Callable[[int], int], limit: int = SLICE_SIZE) -> Iterator[slice]:
-    """Runs of rows of about ``limit`` in total size."""
-    start = size = 0
-    for i in range(count):
-        size += size_of(i)
-        if size >= limit or i == count - 1:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-
-
-def encoded(docs: DataFrame, text: Column, model: PieceModel) -> Column:
-    """The ids of each text, as array<int>."""
+def with_piece_ids(docs: DataFrame, text: str, name: str, model: PieceModel) -> DataFrame:
+    """Add the ids of column ``text`` as array column ``name``; an existing one of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def prepare() -> Callable[[pa.Array], pa.Array]:
         encoder = Encoder(shared.value)
-        for batch in batches:
-            sizes = pc.binary_length(batch).fill_null(0).to_numpy()
-            parts = [encoder.encode(batch[rows].to_pylist()) for rows in in_slices(len(batch), lambda i, n=sizes: int(n[i]))]
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())) for ids, ends in parts)])
 
-    return encode(text)
+        def encode(texts: pa.Array) -> pa.Array:
+            ids, ends = encoder.encode(texts.to_pylist())
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+        return encode
 
+    return with_sliced(docs, name, T.ArrayType(T.IntegerType()), text, prepare)
 
-def decoded(docs: DataFrame, ids: Column, model: PieceModel) -> Column:
-    """The text of each array of ids; null for null."""
+
+def with_piece_text(docs: DataFrame, ids: str, name: str, model: PieceModel) -> DataFrame:
+    """Add the text of the ids in column ``ids`` as column ``name``, null for null; an existing one of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def prepare() -> Callable[[pa.Array], pa.Array]:
         encoder = Encoder(shared.value)
-        for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-            ids, texts = batch.flatten().to_numpy(), []
-            for rows in in_slices(len(batch), lambda i, n=lengths: int(n[i])):
-                own = ends[rows.start:rows.stop + 1]
-                texts += encoder.decode(ids[own[0]:own[-1]], own - own[0])
-            yield pc.if_else(batch.is_null(), None, pa.array(texts, pa.string()))
-
-    return decode(ids)
+
+        def decode(lists: pa.Array) -> pa.Array:
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy(), dtype=np.int64)])
+            return pc.if_else(lists.is_null(), None, pa.array(encoder.decode(lists.flatten().to_numpy(), ends), pa.string()))
+
+        return decode
+
+    return with_sliced(docs, name, T.StringType(), ids, prepare)

@@ -24,7 +24,7 @@ def row_slices(sizes: list[int], limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 def with_sliced(rows: DataFrame, name: str, kind: T.DataType, source: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
-    """Add column ``name``, made from the text or binary column ``source``.
+    """Add column ``name``, made from the text, binary or list column ``source``.
 
     Each task calls ``prepare`` once and the function it returns for every slice.
     Each slice goes back to Spark before the next one is read. A column that is
@@ -38,8 +38,9 @@ def with_sliced(rows: DataFrame, name: str, kind: T.DataType, source: str, prepa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = prepare()
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_pylist()
-            for start, count in row_slices(sizes):
+            column = batch.column(at)
+            sizes = pc.multiply(pc.list_value_length(column), 4) if pa.types.is_list(column.type) else pc.binary_length(column)
+            for start, count in row_slices(pc.fill_null(sizes, 0).to_pylist()):
                 part = batch.slice(start, count)
                 new = make(part.column(at)).cast(made)
                 yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), new], names=schema.names)
