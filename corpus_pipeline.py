@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids of every document."""
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return docs.select("doc_id", "lang", "source", pieces.encoded(docs, F.col("text"), model).alias("ids"))
+    return pieces.with_piece_ids(docs, "text", "ids", model).select("doc_id", "lang", "source", "ids")
 
 
 STAGES = [
