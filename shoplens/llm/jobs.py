@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import byte_pairs, chat, language, mixing, pieces, quality, secrets
+from shoplens.llm import byte_pairs, chat, codebooks, language, mixing, pieces, quality, secrets
+from shoplens.llm.group_totals import with_group_total
 from shoplens.llm.near_copies import near_copy_groups
 from shoplens.llm.neighbours import nearest_neighbours
 from shoplens.llm.shards import balanced_shards
+from shoplens.llm.store import stored
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +93,13 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vec_id, searched among all vectors."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An eight-byte code for every vector, its error, and the error summed over its label."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
+    books = codebooks.learn_codebooks(vectors, "embedding", "vec_id")
+    codes = stored(codebooks.with_codes(vectors, "embedding", books).drop("embedding"), "codes")
+    entries = sha256(",".join(map(str, books.entries.ravel().tolist() if books else [])).encode()).hexdigest()
+    totals = with_group_total(codes, "label", "error", "label_error")
+    return totals.select("vec_id", "code", "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
