@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.replay import END_OF_TIME, replay
 from ..sources.tables import read_table
 from ..streaming.actions import LoginContextJob, RuleAlertJob
 from ..streaming.timers import ClickStateJob
+from ..streaming.traffic import TrafficStreamJob
 from .clicks import FIFTH_CLICK_AVERAGE_SQL, PERIODIC_USER_VIEWS_SQL
+from .traffic import TRAFFIC_SERVING_ROWS_SQL, traffic_serving_rows
 
 BY_ARRIVAL = "unix_micros(kafka_ts)"
 FAR_MS = "7258118400000"
@@ -53,6 +56,24 @@ def click_timers_and_means(spark: SparkSession, tables_dir: str, batches: int =
     return job.rows()
 
 
+def streamed_traffic_totals(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
+    """Serving totals of the traffic stream beside those of the batch job.
+
+    Slices go by a hash of the value, so visits arrive out of order. The first slice
+    is delivered twice, the second time in a batch of its own.
+    """
+    root = work_path(spark, "traffic-stream", unique=True)
+    job, folder = TrafficStreamJob(spark, root), f"{root}/browse-topic"
+    messages = read_table(spark, tables_dir, "browse_messages")
+    slices = [messages.where(F.pmod(F.hash("value", "kafka_offset"), F.lit(batches)) == i) for i in range(batches)]
+    for part in [*slices, slices[0]]:
+        part.write.mode("append").parquet(folder)
+        job.start(folder, f"{root}/checkpoint", available_now=True).awaitTermination()
+    streamed = job.totals().select("metric", "row_key", "measure", F.col("value").cast("bigint").alias("streamed"))
+    whole = traffic_serving_rows(spark, tables_dir).select("metric", "row_key", "measure", F.col("value").cast("bigint").alias("batch"))
+    return streamed.join(whole, ["metric", "row_key", "measure"], "full")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -86,3 +107,5 @@ CLICK_STATE_SQL = """
 SELECT user_name, 'timer' AS kind, pv AS clicks, fire_ms AS ms FROM (""" + PERIODIC_USER_VIEWS_SQL + """)
 UNION ALL
 SELECT user_name, 'average', n, avg_ts_ms FROM (""" + FIFTH_CLICK_AVERAGE_SQL.replace("SELECT seq, user_name, CAST", "SELECT n, user_name, CAST") + ")"
+
+STREAMED_TRAFFIC_SQL = "SELECT metric, row_key, measure, value AS streamed, value AS batch FROM (" + TRAFFIC_SERVING_ROWS_SQL + ")"

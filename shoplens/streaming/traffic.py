@@ -1,110 +1,144 @@
 """The six traffic metrics on a stream, exact whatever the micro-batch boundaries.
 
-Per batch:
-
-1. decode the new landing rows; undecodable ones go to the quarantine table;
-2. volume deltas (views, visits, channel totals) come from the batch's visits;
-3. visitor measures (unique, new, old) depend only on each user's first visit
-   per hour, so the job keeps that as state, one row per (user, hour), stored
-   by batch id.  For the users of the batch it folds their old state with the
-   batch's visits, and emits the visitor contributions of the new state minus
-   those of the old one.  A late visit that becomes a user's new first visit
-   therefore moves the credit (and the new/returning status) exactly;
-4. all deltas go to a ``CounterStore`` under the batch id.
-
-Serving totals are the store's fold, and equal the batch job's result over the
-same records in any arrival order.
+Views and totals simply add up.  Visitor measures (unique, new, returning) depend on
+each user's first visit per hour, day and month and ever, which Spark's state store
+keeps per user.  When a late visit turns out to be an earlier first one, the job takes
+the credit back from the old first visit and gives it to the new one, along with the
+new or returning status.  A batch reads the state of its own users only.
+
+Every batch's deltas go to a ``CounterStore`` under the batch id.  Serving totals are the
+store's fold, and equal the batch job's result over the same records in any arrival
+order.  Undecodable records go to a quarantine table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.timekeys import GRAINS, period_key
 from ..operators import envelope as E
 from ..operators import traffic as T
-from ..operators import visitors as V
 from ..sinks.counters import CounterStore
 from ..sources.topics import POSITION, stream_landing
+from .clicks import LatestPerKey
+from .in_order import stateful_session
 from .state import BatchTable
 
 DIMENSIONS = ["channel_id", "country", "province", "city", "network", "browser"]
 LANDING_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, topic STRING, value STRING")
+VISIT = "at BIGINT, kafka_partition INT, kafka_offset BIGINT, channel_id BIGINT, country STRING, province STRING, city STRING, network STRING, browser STRING"
+VISIT_COLUMNS = [field.split()[0] for field in VISIT.split(", ")]
+CHANGE = "user_id BIGINT, kind STRING, grain STRING, is_new BOOLEAN, count INT, last_at BIGINT, " + VISIT
+CHANGE_COLUMNS = [field.split()[0] for field in CHANGE.split(", ")]
+EPOCH = datetime(1970, 1, 1)
 
 
-def first_visits_per_hour(visits: DataFrame) -> DataFrame:
-    """(user_id, hour) -> the hour's first visit as a struct ordered by time and position."""
-    first = F.struct(F.col("event_time").alias("t"), "kafka_partition", "kafka_offset", *DIMENSIONS)
-    return (visits.withColumn("hour", F.date_trunc("hour", "event_time"))
-            .groupBy("user_id", "hour").agg(F.min(first).alias("first")))
+def periods(at: int) -> dict[str, str]:
+    """The UTC hour, day and month of a time in microseconds, as state keys by grain."""
+    moment = (EPOCH + timedelta(microseconds=at)).isoformat()
+    return {"hour": moment[:13], "day": moment[:10], "month": moment[:7]}
 
 
-def visitor_rows(state: DataFrame) -> DataFrame:
-    """Expanded grain rows of a user-hour state, flagged like ``visitor_flags`` would.
+def moved_credits(before: dict[str, tuple], after: dict[str, tuple], grains: dict[str, str]) -> list[tuple]:
+    """(kind, grain, is_new, visit) for every period whose first visit or its status changed.
 
-    ``state`` must hold every hour of the users it covers.
+    ``before`` and ``after`` hold first visits by period, and the first one ever under ''.
     """
-    by_user = Window.partitionBy("user_id")
-    by_day = Window.partitionBy("user_id", F.date_trunc("day", "hour"))
-    by_month = Window.partitionBy("user_id", F.date_trunc("month", "hour"))
-    flagged = state.select(
-        "user_id", "first.*",
-        F.lit(True).alias("first_in_hour"),
-        (F.col("first") == F.min("first").over(by_day)).alias("first_in_day"),
-        (F.col("first") == F.min("first").over(by_month)).alias("first_in_month"),
-        (F.col("first") == F.min("first").over(by_user)).alias("is_new"))
-    grains = F.array(*[F.struct(F.lit(g).alias("grain"), period_key(F.col("t"), g).alias("period"),
-                                F.col(f"first_in_{g}").alias("is_first")) for g in GRAINS])
-    return flagged.select(*DIMENSIONS, "is_new", F.lit(0).alias("count"), F.inline(grains))
-
-
-def batch_deltas(visits: DataFrame, old_state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """``(deltas, batch_state)`` for one batch of decoded, deduplicated visits."""
-    volume_rows = V.expand_grains(
-        visits.withColumn("first_in_hour", F.lit(False)).withColumn("first_in_day", F.lit(False))
-        .withColumn("first_in_month", F.lit(False)).withColumn("is_new", F.lit(False)))
-    deltas = T.all_metrics(volume_rows, "volume")
-    batch_state = first_visits_per_hour(visits)
-    users = batch_state.select("user_id").distinct()
-    if old_state is not None:
-        before = (old_state.join(users, "user_id", "left_semi")
-                  .groupBy("user_id", "hour").agg(F.min("first").alias("first")))
-        after = before.unionByName(batch_state).groupBy("user_id", "hour").agg(F.min("first").alias("first"))
-        gained = T.all_metrics(visitor_rows(after), "visitors")
-        lost = T.all_metrics(visitor_rows(before), "visitors").withColumn("value", -F.col("value"))
-        visitor = gained.unionByName(lost)
-    else:
-        visitor = T.all_metrics(visitor_rows(batch_state), "visitors")
-    deltas = (deltas.unionByName(visitor).groupBy("metric", "row_key", "measure")
-              .agg(F.sum("value").alias("value")))
-    return deltas, batch_state
+    moved = []
+    for period, grain in grains.items():
+        old, new = ((firsts[period], firsts[period] == firsts[""]) if period in firsts else None for firsts in (before, after))
+        if old != new:
+            moved += [(kind, grain, credit[1], credit[0]) for kind, credit in (("lost", old), ("gained", new)) if credit]
+    return moved
+
+
+class FirstVisits(StatefulProcessor):
+    """Keeps a user's first visits, and tells which credits move when visits arrive."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.firsts = handle.getMapState("firsts", "period STRING", VISIT)
+        self.last = handle.getValueState("last", "at BIGINT")
+
+    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        (user,), visits, found = key, [], []
+        for frame in rows:
+            batch = list(zip(*(frame[c].tolist() for c in VISIT_COLUMNS), strict=True))
+            visits += batch
+            found += [(user, "visit", None, None, count, None, *visit) for count, visit in zip(frame["count"].tolist(), batch, strict=True)]
+        earliest, grains = {"": min(visits)}, {}
+        for visit in visits:
+            for grain, period in periods(visit[0]).items():
+                earliest[period] = min(visit, earliest.get(period, visit))
+                grains[period] = grain
+        first_ever = self._known("")
+        if first_ever:  # its periods change if it is no longer the first one
+            grains |= {period: grain for grain, period in periods(first_ever[0]).items()}
+        before = {period: first for period in grains if (first := self._known(period))} | ({"": first_ever} if first_ever else {})
+        after = {**before, **{period: min(first, before.get(period, first)) for period, first in earliest.items()}}
+        for period, first in after.items():
+            if before.get(period) != first:
+                self.firsts.updateValue((period,), first)
+        found += [(user, kind, grain, is_new, 0, None, *visit) for kind, grain, is_new, visit in moved_credits(before, after, grains)]
+        last = max(visits)[0]
+        if self.last.exists():
+            last = max(last, self.last.get()[0])
+        self.last.update((last,))
+        found.append((user, "span", None, None, 0, last, *after[""]))
+        yield pd.DataFrame(found, columns=CHANGE_COLUMNS, dtype=object)
+
+    def _known(self, period: str) -> tuple | None:
+        return tuple(self.firsts.getValue((period,))) if self.firsts.containsKey((period,)) else None
+
+    def close(self) -> None:
+        pass
+
+
+def deltas(changes: DataFrame) -> DataFrame:
+    """What a batch of changes adds to the serving totals."""
+    at = F.timestamp_micros("at")
+    grains = F.array(*[F.struct(F.lit(g).alias("grain"), period_key(at, g).alias("period")) for g in GRAINS])
+    visits = changes.where("kind = 'visit'").select(*DIMENSIONS, "count", F.lit(False).alias("is_new"), F.lit(False).alias("is_first"), F.inline(grains))
+    period = F.coalesce(*[F.when(F.col("grain") == g, period_key(at, g)) for g in GRAINS])
+    credits = lambda kind: T.all_metrics(changes.where(F.col("kind") == kind).select(
+        *DIMENSIONS, "count", "is_new", F.lit(True).alias("is_first"), "grain", period.alias("period")), "visitors")
+    every = T.all_metrics(visits, "volume").unionByName(credits("gained")).unionByName(credits("lost").withColumn("value", -F.col("value")))
+    return every.groupBy("metric", "row_key", "measure").agg(F.sum("value").alias("value"))
 
 
 class TrafficStreamJob:
-    """Landing folder of the browse topic -> quarantine, visitor state and serving totals."""
+    """Landing folder of the browse topic -> quarantine, visitors and serving totals."""
 
     def __init__(self, spark: SparkSession, output_root: str):
-        self.spark = spark
+        self.spark = stateful_session(spark)
         root = output_root.rstrip("/")
-        self.state = BatchTable(spark, f"{root}/visitor_state")
-        self.quarantine = BatchTable(spark, f"{root}/quarantine")
-        self.counters = CounterStore(spark, f"{root}/serving", ["metric", "row_key", "measure"], ["value"])
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        visits, bad = E.decode_envelopes(batch)
-        visits = visits.persist()
+        self.visitor_rows = LatestPerKey(self.spark, f"{root}/visitors", "user_id")
+        self.quarantine = BatchTable(self.spark, f"{root}/quarantine")
+        self.counters = CounterStore(self.spark, f"{root}/serving", ["metric", "row_key", "measure"], ["value"])
+
+    def process(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch.  Storing it again changes nothing."""
+        changes = changes.persist()
+        bad = changes.where("reason IS NOT NULL").select(*POSITION, "value", "reason").dropDuplicates(POSITION)
         self.quarantine.write(bad, batch_id)
-        old = self.state.read(before=batch_id)
-        old = old.drop("batch_id") if old is not None else None
-        deltas, batch_state = batch_deltas(visits, old)
-        self.counters.write(deltas, batch_id)
-        self.state.write(batch_state, batch_id)
-        visits.unpersist()
+        self.counters.write(deltas(changes), batch_id)
+        spans = changes.where("kind = 'span'").select("user_id", F.timestamp_micros("at").alias("first_visit"), F.timestamp_micros("last_at").alias("last_visit"))
+        self.visitor_rows.process(spans, batch_id)
+        changes.unpersist()
 
     def totals(self) -> DataFrame:
         return self.counters.totals()
 
+    def visitors(self) -> DataFrame:
+        """First and last visit of every user."""
+        return self.visitor_rows.read()
+
     def start(self, landing_folder: str, checkpoint: str, trigger_seconds: int | None = 3,
               available_now: bool = False, max_files_per_trigger: int | None = None,
               copies_within: str | None = None):
@@ -113,11 +147,17 @@ class TrafficStreamJob:
         Spark's state store remembers every position seen.  ``copies_within`` bounds
         that state: then records that land later than it, by broker time, are dropped.
         """
-        source = stream_landing(self.spark, landing_folder, LANDING_SCHEMA, max_files_per_trigger,
-                                dedupe_within=copies_within)
+        def landing(within: str | None) -> DataFrame:
+            return stream_landing(self.spark, landing_folder, LANDING_SCHEMA, max_files_per_trigger, dedupe_within=within)
+
+        source = landing(copies_within)
         if copies_within is None:
             source = source.dropDuplicates(POSITION)
-        writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+        visits = E.parse_envelopes(source).where("reason IS NULL").select("user_id", "count", F.unix_micros("event_time").alias("at"), *POSITION, *DIMENSIONS)
+        changes = visits.groupBy("user_id").transformWithStateInPandas(FirstVisits(), CHANGE, "append", "none")
+        bad = E.parse_envelopes(landing(None)).where("reason IS NOT NULL").select(*POSITION, "value", "reason")
+        writer = (changes.unionByName(bad, allowMissingColumns=True).writeStream
+                  .option("checkpointLocation", checkpoint).foreachBatch(self.process))
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif trigger_seconds:

@@ -11,6 +11,7 @@ JOBS = [
     (live.login_context_of_actions, live.LOGIN_CONTEXT_SQL),
     (live.alerts_by_live_rules, live.LIVE_RULE_ALERTS_SQL),
     (live.click_timers_and_means, live.CLICK_STATE_SQL),
+    (live.streamed_traffic_totals, live.STREAMED_TRAFFIC_SQL),
 ]
 
 

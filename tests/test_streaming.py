@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import traffic as TP
 from shoplens.sources.tables import read_table
-from shoplens.streaming.traffic import TrafficStreamJob
+from shoplens.streaming.traffic import TrafficStreamJob, moved_credits
 from shoplens.testing.compare import spark_rows
 
 
@@ -42,14 +42,32 @@ def test_records_that_land_again_in_a_later_batch_count_once(spark, small_dir, s
 
 
 def test_traffic_batch_replay_is_idempotent(spark, small_dir, scratch):
+    """Every batch is stored twice, as after a failure between storing it and committing it."""
     raw = read_table(spark, small_dir, "browse_messages")
     job = TrafficStreamJob(spark, os.path.join(scratch, "out"))
-    halves = [raw.where(F.col("kafka_offset") % 2 == k) for k in (0, 1)]
-    job.process(halves[0], 0)
-    job.process(halves[1], 1)
-    once = sorted(spark_rows(job.totals())[1])
-    job.process(halves[1], 1)
-    assert sorted(spark_rows(job.totals())[1]) == once
+    once = job.process
+
+    def twice(changes, batch_id):
+        once(changes, batch_id)
+        once(changes, batch_id)
+
+    job.process = twice
+    for k in (1, 0):
+        raw.where(F.col("kafka_offset") % 2 == k).write.parquet(os.path.join(scratch, "landing", f"part-{k}"))
+        job.start(os.path.join(scratch, "landing", "*"), os.path.join(scratch, "checkpoint"), available_now=True).awaitTermination()
+    got = job.totals().select("metric", "row_key", "measure", F.col("value").cast("bigint").alias("value"))
+    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(TP.traffic_serving_rows(spark, small_dir))[1])
+    assert sorted(spark_rows(job.visitors())[1]) == sorted(spark_rows(TP.visitor_first_last(spark, small_dir))[1])
+    bad = sorted((r["kafka_partition"], r["kafka_offset"]) for r in job.quarantine.read().collect())
+    assert bad == sorted((r["kafka_partition"], r["kafka_offset"]) for r in TP.browse_quarantine(spark, small_dir).collect())
+
+
+def test_credit_moves_to_an_earlier_visit():
+    first, late = (5, 0, 1, "a"), (3, 0, 2, "b")
+    grains = {"h": "hour"}
+    assert moved_credits({}, {"": first, "h": first}, grains) == [("gained", "hour", True, first)]
+    assert moved_credits({"": first, "h": first}, {"": late, "h": late}, grains) == [("lost", "hour", True, first), ("gained", "hour", True, late)]
+    assert moved_credits({"": first, "h": first}, {"": late, "h": first}, grains) == [("lost", "hour", True, first), ("gained", "hour", False, first)]
 
 
 def test_replica_stream_equals_batch_with_repeats(spark, small_dir, scratch):
