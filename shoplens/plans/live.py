@@ -9,9 +9,11 @@ from ..session import work_path
 from ..sources.replay import END_OF_TIME, replay
 from ..sources.tables import read_table
 from ..streaming.actions import LoginContextJob, RuleAlertJob
+from ..streaming.partitions import HourlyPartitionJob
 from ..streaming.timers import ClickStateJob
 from ..streaming.traffic import TrafficStreamJob
 from .clicks import FIFTH_CLICK_AVERAGE_SQL, PERIODIC_USER_VIEWS_SQL
+from .io import COMMITTED_ORDER_PARTITIONS_SQL, orders_by_hour, table_name
 from .traffic import TRAFFIC_SERVING_ROWS_SQL, traffic_serving_rows
 
 BY_ARRIVAL = "unix_micros(kafka_ts)"
@@ -74,6 +76,16 @@ def streamed_traffic_totals(spark: SparkSession, tables_dir: str, batches: int =
     return streamed.join(whole, ["metric", "row_key", "measure"], "full")
 
 
+def hourly_order_partitions(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
+    """Orders and their amount per registered hour, as a query of the catalog finds them."""
+    root = work_path(spark, "hourly-orders", unique=True)
+    job, folder = HourlyPartitionJob(spark, f"{root}/table", table_name("hourly_orders", root), "user_id INT, order_amount DOUBLE"), f"{root}/orders"
+    orders = orders_by_hour(spark, tables_dir).repartition(batches)
+    orders.write.parquet(folder)
+    job.start(folder, f"{root}/checkpoint", available_now=True, max_files_per_trigger=1).awaitTermination()
+    return spark.sql(f"SELECT dt, hr, count(*) AS orders, sum(order_amount) AS amount FROM {job.table} GROUP BY dt, hr")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -109,3 +121,7 @@ UNION ALL
 SELECT user_name, 'average', n, avg_ts_ms FROM (""" + FIFTH_CLICK_AVERAGE_SQL.replace("SELECT seq, user_name, CAST", "SELECT n, user_name, CAST") + ")"
 
 STREAMED_TRAFFIC_SQL = "SELECT metric, row_key, measure, value AS streamed, value AS batch FROM (" + TRAFFIC_SERVING_ROWS_SQL + ")"
+
+HOURLY_ORDERS_SQL = "WITH o AS (" + COMMITTED_ORDER_PARTITIONS_SQL.replace("SELECT user_id, order_amount,", "SELECT strptime(create_time, '%Y-%m-%d %H:%M:%S') AS t, order_amount,") + """)
+SELECT dt, hr, count(*) AS orders, sum(order_amount) AS amount FROM o GROUP BY dt, hr
+HAVING strptime(dt || ' ' || hr, '%Y-%m-%d %H') + INTERVAL 1 HOUR <= (SELECT max(t) FROM o)"""

@@ -3,7 +3,9 @@
 import pytest
 
 from shoplens.plans import live
+from shoplens.sinks.files import committed_partitions
 from shoplens.streaming.actions import LoginContextJob, RuleAlertJob, decode_records
+from shoplens.streaming.partitions import HourlyPartitionJob
 from shoplens.streaming.timers import follow_clicks
 from shoplens.testing.compare import diff
 
@@ -12,6 +14,7 @@ JOBS = [
     (live.alerts_by_live_rules, live.LIVE_RULE_ALERTS_SQL),
     (live.click_timers_and_means, live.CLICK_STATE_SQL),
     (live.streamed_traffic_totals, live.STREAMED_TRAFFIC_SQL),
+    (live.hourly_order_partitions, live.HOURLY_ORDERS_SQL),
 ]
 
 
@@ -82,3 +85,21 @@ def test_timers_and_means_continue_from_memory():
         ("average", 2, 5000), ("timer", 2, 10_000), ("timer", 3, 20_001), ("average", 4, 12_500), ("timer", 5, 40_000)]
 
 
+
+
+def test_hours_are_registered_once_complete(spark, scratch):
+    """Made-up orders: the second batch completes the first hour, the third brings one of its orders late and is stored twice."""
+    job = HourlyPartitionJob(spark, f"{scratch}/orders", "orders_by_test_hour", "user_id INT")
+    orders = lambda *rows: spark.createDataFrame([(u, ms, "1970-01-01", f"{ms // 3600000:02d}") for u, ms in rows], "user_id int, create_ms long, dt string, hr string")
+    seen = lambda: sorted((r["hr"], r["user_id"]) for r in spark.table("orders_by_test_hour").collect())
+    job.process(orders((1, 0), (2, 3599999)), 0)
+    assert seen() == [] and not committed_partitions(spark, job.root)
+    job.process(orders((3, 3600000)), 1)
+    assert seen() == [("00", 1), ("00", 2)] and len(committed_partitions(spark, job.root)) == 1
+    job.process(orders((4, 5)), 2)
+    job.process(orders((4, 5)), 2)
+    assert seen() == [("00", 1), ("00", 2), ("00", 4)]
+    spark.sql("DROP TABLE orders_by_test_hour")
+    again = HourlyPartitionJob(spark, f"{scratch}/orders", "orders_by_test_hour", "user_id INT")
+    again.commit()
+    assert seen() == [("00", 1), ("00", 2), ("00", 4)]

@@ -59,6 +59,7 @@ JOBS = [
     (events.fast_failure_alerts, events.FAST_FAILURE_ALERTS_SQL),
     (events.late_logins, events.LATE_LOGINS_SQL),
     (events.failure_run_alerts, events.FAILURE_RUN_ALERTS_SQL),
+    (events.out_of_turn_alerts, events.OUT_OF_TURN_ALERTS_SQL),
     (events.order_payment_status, events.ORDER_PAYMENT_STATUS_SQL),
     (events.payment_matches, events.PAYMENT_MATCHES_SQL),
     (events.action_rule_alerts, events.ACTION_RULE_ALERTS_SQL),
