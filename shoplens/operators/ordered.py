@@ -30,14 +30,30 @@ from pyspark.sql import functions as F
 DEFAULT_TARGET_ROWS = 1 << 22
 
 
+KNOWN_BOUNDS = 1000
+_known: dict[tuple, list[int]] = {}
+
+
 def bucket_bounds(df: DataFrame, order_col: str, target_rows: int = DEFAULT_TARGET_ROWS) -> list[int]:
     """Values that cut ``order_col`` into buckets of near equal row counts.
 
     There are at least as many buckets as the cluster runs tasks at once, and
     enough for about ``target_rows`` rows each. The number of bounds is a power of
     two less one; bounds repeat where one value fills several buckets.
+
+    The bounds of a table are found once and remembered. If it changes meanwhile,
+    its buckets are less even, but results stay the same.
     """
     tasks = df.sparkSession.sparkContext.defaultParallelism
+    key = (df.select(order_col).semanticHash(), order_col, target_rows, tasks)
+    if key not in _known:
+        while len(_known) >= KNOWN_BOUNDS:
+            _known.pop(next(iter(_known)))
+        _known[key] = _found_bounds(df, order_col, target_rows, tasks)
+    return _known[key]
+
+
+def _found_bounds(df: DataFrame, order_col: str, target_rows: int, tasks: int) -> list[int]:
     buckets = 1 << max(1, math.ceil(math.log2(max(tasks, df.count() / target_rows))))
     shares = [i / buckets for i in range(1, buckets)]
     found = df.approxQuantile(order_col, shares, 1 / (4 * buckets))
@@ -50,7 +66,8 @@ def bucket_of(order_col: str, bounds: Sequence[int]) -> Column:
     while step:
         steps.append(step)
         step //= 2
-    limits = F.array(*[F.lit(b).cast("bigint") for b in bounds])
+    # One text literal: a plan with a literal for each bound takes long to analyse.
+    limits = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
     return F.aggregate(
         F.array(*map(F.lit, steps)), F.lit(0),
         lambda at, by: at + F.when(F.col(order_col) >= F.element_at(limits, at + by), by).otherwise(0)).cast("bigint")
