@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import with_evaluated
+from ..functions.strict_json import has_type, json_object
 from ..sources.tables import spread
 
 # Browse event fields: wire name, column name, kind.
@@ -31,16 +32,14 @@ BROWSE_FIELDS = [
     ("leaveTime", "leave_time", "time"),
 ]
 
-ENVELOPE_SCHEMA = "count STRING, message STRING, timeStamp STRING, timestemp STRING"
+ENVELOPE_SCHEMA = "count INT, message STRING, timeStamp STRING, timestemp STRING"
 EVENT_SCHEMA = ", ".join(f"{wire} STRING" for wire, _, _ in BROWSE_FIELDS)
 
 _INTEGER = r"^-?[0-9]+\z"
-# from_json reads numbers as text and stops at the end of the object, so the
-# envelope's own types and its end are checked on the raw text. Quotes inside the
-# message are escaped there.
-_INTEGER_COUNT = r'(?<!\\)"count"\s*:\s*-?[0-9]'
+# A message that is text. Quotes inside it are escaped, so a second key of that name lies
+# in another object.
 _TEXT_MESSAGE = r'(?<!\\)"message"\s*:\s*"'
-_OBJECT_END = r"\}\s*\z"
+_SECOND_MESSAGE = r'(?s)(?<!\\)"message".*(?<!\\)"message"'
 _LAST_MILLIS = (2**63 - 1) // 1000  # timestamps hold microseconds
 
 POSITION_COLUMNS = ["kafka_partition", "kafka_offset"]
@@ -59,29 +58,37 @@ def _time_text(text: Column) -> Column:
     return _integer_text(text, "bigint") & text.try_cast("bigint").between(-_LAST_MILLIS, _LAST_MILLIS)
 
 
+def _whole_object(text: Column, schema: str) -> Column:
+    """The parsed object, or null if the text is anything but one object.
+
+    ``from_json`` ignores what follows the first value.  So the text is parsed as the
+    first item of an array that a known second item closes.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), f"array<struct<{schema}, _end BOOLEAN>>")
+    return F.transform(F.array(items), lambda i: F.when((F.size(i) == 2) & i[1]["_end"], i[0]))[0]
+
+
 def parse_envelopes(raw: DataFrame) -> DataFrame:
     """Decode every landing row; ``reason`` is null for a valid row.
 
     Keeps the position columns, ``kafka_ts`` and ``value`` and adds the typed
     visit columns (null where invalid).
     """
-    staged = with_evaluated(raw, _env=F.from_json(F.col("value"), ENVELOPE_SCHEMA))
-    count_txt = F.col("_env.count")
-    time_txt = F.coalesce(F.col("_env.timeStamp"), F.col("_env.timestemp"))
+    staged = with_evaluated(raw, _env=_whole_object(F.col("value"), ENVELOPE_SCHEMA))
     staged = with_evaluated(
-        staged.withColumn("_count", count_txt).withColumn("_time", time_txt)
-        .withColumn("_msg", F.col("_env.message")),
-        _evt=F.from_json(F.col("_env.message"), EVENT_SCHEMA))
+        staged.withColumn("_count", F.col("_env.count")).withColumn("_msg", F.col("_env.message"))
+        .withColumn("_time", F.coalesce("_env.timeStamp", "_env.timestemp")),
+        _evt=_whole_object(F.col("_env.message"), EVENT_SCHEMA))
+    value = F.col("value")
+    text_message = F.when(value.rlike(_SECOND_MESSAGE), has_type(json_object(value), "message", "STRING")).otherwise(value.rlike(_TEXT_MESSAGE))
 
     checks: list[tuple[Column, str]] = [
         (F.col("value").isNull(), "null value"),
-        (F.col("_env").isNull() | (count_txt.isNull() & time_txt.isNull()
-                                   & F.col("_msg").isNull()), "undecodable envelope"),
-        (~F.col("value").rlike(_OBJECT_END), "undecodable envelope"),
-        (~_integer_text(F.col("_count"), "int") | ~F.col("value").rlike(_INTEGER_COUNT), "count is not an integer"),
+        (F.col("_env").isNull(), "undecodable envelope"),
+        (F.col("_count").isNull(), "count is not an integer"),
         (~_time_text(F.col("_time")), "missing or bad envelope time"),
         (F.col("_msg").isNull(), "missing message"),
-        (F.col("_evt").isNull() | ~F.col("_msg").rlike(_OBJECT_END) | ~F.col("value").rlike(_TEXT_MESSAGE), "undecodable message"),
+        (F.col("_evt").isNull() | ~text_message, "undecodable message"),
     ]
     for wire, _, kind in BROWSE_FIELDS:
         field = F.col(f"_evt.{wire}")
@@ -95,7 +102,7 @@ def parse_envelopes(raw: DataFrame) -> DataFrame:
     out = staged.withColumn("reason", reason)
     valid = F.col("reason").isNull()
     typed = [
-        F.when(valid, F.col("_count").try_cast("int")).alias("count"),
+        F.when(valid, F.col("_count")).alias("count"),
         F.when(valid, F.timestamp_millis(F.col("_time").try_cast("bigint"))).alias("event_time"),
     ]
     for wire, name, kind in BROWSE_FIELDS:

@@ -21,10 +21,14 @@ def test_click_time_beyond_the_number_range(spark):
 def test_envelopes_of_wrong_types(spark):
     good = {"count": 1, "message": json.dumps(EVENT), "timeStamp": 1_700_000_000_000}
     values = [json.dumps(good), json.dumps(good) + " tail", json.dumps({**good, "count": "1"}), json.dumps({**good, "message": EVENT}),
-              json.dumps({**good, "timeStamp": 2**63 - 1}), json.dumps({**good, "message": json.dumps({**EVENT, "entryTime": 2**62})})]
+              json.dumps({**good, "timeStamp": 2**63 - 1}), json.dumps({**good, "message": json.dumps({**EVENT, "entryTime": 2**62})}),
+              json.dumps(good) + ' {"x":1}', json.dumps({**good, "count": "1", "other": {"count": 3}}), json.dumps({"other": {"message": "x"}, **good, "message": EVENT}),
+              json.dumps(good) + "]", json.dumps({**good, "message": json.dumps(EVENT) + ', {"x":1}'}), json.dumps({"other": {"message": 1}, **good}), "", "7"]
     raw = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "kafka_partition int, kafka_offset long, value string").withColumn("kafka_ts", F.current_timestamp())
     reasons = {r["kafka_offset"]: r["reason"] for r in envelope.parse_envelopes(raw).collect()}
-    assert reasons == {0: None, 1: "undecodable envelope", 2: "count is not an integer", 3: "undecodable message", 4: "missing or bad envelope time", 5: "bad entryTime"}
+    assert reasons == {0: None, 1: "undecodable envelope", 2: "count is not an integer", 3: "undecodable message", 4: "missing or bad envelope time", 5: "bad entryTime",
+                       6: "undecodable envelope", 7: "count is not an integer", 8: "undecodable message", 9: "undecodable envelope", 10: "undecodable message", 11: None,
+                       12: "undecodable envelope", 13: "undecodable envelope"}
 
 
 def test_change_values_with_brackets_and_large_offsets(spark):
