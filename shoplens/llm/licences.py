@@ -90,13 +90,20 @@ def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> D
     return spark.range(1).select(F.explode(rows).alias("n")).select("n.*")
 
 
+def digest(sentence: Column) -> Column:
+    return F.unhex(F.md5(sentence))
+
+
 def scored_sentences(sentences: DataFrame, notices: DataFrame) -> DataFrame:
-    """The best licence and cosine of each distinct sentence or passage in ``sentences`` (sentence), which is named by its digest."""
+    """The best licence and cosine of each distinct sentence or passage in ``sentences`` (sentence), which is named by its digest.
+
+    Terms stand as 64-bit hashes, since most of the data between stages are terms.
+    """
     times = sentences.groupBy("sentence").agg(F.count("*").alias("times"))
-    seen = stored(times.select(F.md5("sentence").alias("sentence"), "times", terms(F.col("sentence")).alias("terms")), "sentences")
+    seen = stored(times.select(digest(F.col("sentence")).alias("sentence"), "times", F.transform(terms(F.col("sentence")), lambda t: F.xxhash64(t)).alias("terms")), "sentences")
     total = seen.agg(F.sum("times").alias("total"))
     frequency = seen.select("times", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.sum("times").alias("found"))
-    known = notices.select("licence", F.md5("notice").alias("notice"), F.explode(terms(F.col("notice"))).alias("term")).groupBy("licence", "notice", "term").agg(F.count("*").alias("tf"))
+    known = notices.select("licence", F.md5("notice").alias("notice"), F.explode(F.transform(terms(F.col("notice")), lambda t: F.xxhash64(t))).alias("term")).groupBy("licence", "notice", "term").agg(F.count("*").alias("tf"))
     counted = seen.select("sentence", F.explode("terms").alias("term")).groupBy("sentence", "term").agg(F.count("*").alias("tf"))
     # A single row holds the number of sentences.
     idf = stored(frequency.join(F.broadcast(total)).select("term", (F.log((F.col("total") + 1) / (F.col("found") + 1)) + 1).alias("idf"), "total"), "term-weights")
@@ -118,26 +125,29 @@ def file_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = TEMPL
 
     ``licence_from`` is ``text`` for a notice in the file, or else the directory it comes from.
     """
-    others = [c for c in files.columns if c not in ("text", "licence", "cosine", "licence_from", "directory", "notices")]
+    others = [F.col(f"`{c}`") for c in files.columns if c not in ("text", "licence", "cosine", "licence_from")]
     passages = files.select(F.explode(candidates(F.col("text"))).alias("sentence"))
     known_notices = stored(notice_table(files.sparkSession, notices), "notices")
     known = stored(scored_sentences(passages, known_notices).filter(F.col("cosine") >= least_cosine), "known-sentences")
-    digests = F.transform(candidates(F.col("text")), F.md5)
-    files = stored(files.withColumns({"notices": digests, "directory": F.regexp_extract("path", "^(.*)/[^/]*$", 1)}).select(*others, "directory", "notices"), "files")
+    digests = F.transform(candidates(F.col("text")), digest)
+    files = stored(files.select(*others, F.col("path").alias("_path"), digests.alias("_notices"), F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("_directory")), "files")
 
-    named = files.select("path", "directory", F.explode("notices").alias("sentence"))
-    best = F.min(F.struct((-F.col("cosine")).alias("distance"), "licence")).alias("best")
-    by_notices = files.filter("notices is not null").select("notices").distinct()
-    own = by_notices.select("notices", F.explode("notices").alias("sentence")).join(known, "sentence").groupBy("notices").agg(best)
+    best = F.min(F.struct((-F.col("cosine")).alias("distance"), "licence")).alias("_best")
+    noted = files.filter("_notices is not null")
+    by_notices = noted.select("_notices").distinct()
+    own = by_notices.select("_notices", F.explode("_notices").alias("sentence")).join(known, "sentence").groupBy("_notices").agg(best)
 
-    roots = named.filter(F.col("path").rlike(LICENCE_FILE)).join(known, "sentence").groupBy("directory").agg(best)
-    roots = stored(roots.select(F.col("directory").alias("above"), F.col("best").alias("above_best")), "licensed-directories")
+    named = noted.filter(F.col("_path").rlike(LICENCE_FILE)).select("_directory", F.explode("_notices").alias("sentence"))
+    roots = named.join(known, "sentence").groupBy("_directory").agg(best)
+    roots = stored(roots.select(F.col("_directory").alias("above"), F.col("_best").alias("above_best")), "licensed-directories")
     # Each directory looks once for the nearest one above it; files then join by directory.
-    parts = F.split("directory", "/")
+    parts = F.split("_directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    nearest = (files.select("directory").distinct().select("directory", F.explode(F.array_distinct(above)).alias("above")).join(roots, "above")
-               .groupBy("directory").agg(F.max_by(F.struct("above", "above_best"), F.length("above")).alias("nearest")))
-    found = files.join(own, "notices", "left").join(nearest, "directory", "left")
-    chosen = F.coalesce("best", "nearest.above_best")
+    nearest = (files.select("_directory").distinct().select("_directory", F.explode(F.array_distinct(above)).alias("above")).join(roots, "above")
+               .groupBy("_directory").agg(F.max_by(F.struct("above", "above_best"), F.length("above")).alias("_nearest")))
+    # Files without notices have nothing to look up, and would all share one key.
+    others_found = files.filter("_notices is null").withColumn("_best", F.lit(None).cast(own.schema["_best"].dataType))
+    found = noted.join(own, "_notices", "left").unionByName(others_found).join(nearest, "_directory", "left")
+    chosen = F.coalesce("_best", "_nearest.above_best")
     return found.select(*others, chosen["licence"].alias("licence"), (-chosen["distance"]).alias("cosine"),
-                        F.when(F.col("best").isNotNull(), "text").otherwise(F.col("nearest.above")).alias("licence_from"))
+                        F.when(F.col("_best").isNotNull(), "text").otherwise(F.col("_nearest.above")).alias("licence_from"))
