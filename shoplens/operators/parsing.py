@@ -25,18 +25,3 @@ def parse_click_lines(lines: DataFrame, value: str = "value", sep: str = ",") ->
         F.get("_p", 2).try_cast("bigint").alias("ts_ms"))
     bad = staged.where(F.col("reason").isNotNull()).select(value, "reason")
     return ok, bad
-
-
-def parse_login_lines(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """``(logins, quarantine)`` from lines 'user_id,ip_address,event_type,ts_ms'."""
-    parts = F.transform(F.split(F.col(value), ",", -1), lambda p: F.trim(p))
-    staged = lines.withColumn("_p", parts)
-    reason = (F.when(F.col(value).isNull(), F.lit("null line"))
-              .when(F.size("_p") != 4, F.lit("expected four fields"))
-              .when(~F.get("_p", 3).rlike("^[0-9]+$"), F.lit("time is not digits"))
-              .when(F.get("_p", 3).try_cast("bigint").isNull(), F.lit("time is out of range")))
-    staged = staged.withColumn("reason", reason)
-    ok = staged.where(F.col("reason").isNull()).select(
-        F.get("_p", 0).alias("user_id"), F.get("_p", 1).alias("ip_address"),
-        F.get("_p", 2).alias("event_type"), F.get("_p", 3).try_cast("bigint").alias("ts_ms"))
-    return ok, staged.where(F.col("reason").isNotNull()).select(value, "reason")

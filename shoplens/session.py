@@ -68,16 +68,3 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return "/".join(p.strip("/") if i else p for i, p in enumerate(pieces))
-
-
-def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
-
-    Uses a reliable ``checkpoint()`` so a lost executor cannot take the only
-    copy of an intermediate result with it.
-    """
-    spark = spark or df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_path(spark, "rdd-checkpoints"))
-    return df.checkpoint(eager=True)

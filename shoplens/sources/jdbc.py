@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_ranges(spark: SparkSession, url: str, table: str, column: str, partitions: int,
@@ -23,8 +22,3 @@ def read_ranges(spark: SparkSession, url: str, table: str, column: str, partitio
         upper = int(bounds["HI"] if "HI" in bounds.asDict() else bounds["hi"] or 0)
     return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=max(upper, lower + 1),
                            numPartitions=partitions, properties=props)
-
-
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Lower-case column names, as databases often return them upper-cased."""
-    return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
