@@ -74,8 +74,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group of every document; the smallest doc_id of each group is kept."""
-    groups = near_copy_groups(_documents(spark, tables_dir))
+    """The near-duplicate group of every document, by windows of four words; the smallest doc_id of each group is kept."""
+    groups = near_copy_groups(_documents(spark, tables_dir), width=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -1,7 +1,7 @@
 """Near-duplicate groups by HyperMinHash, confirmed on full shingle sets.
 
-A document's set holds the hashes of its distinct windows of four words, with
-A-Z in lower case; fewer words make one window. Documents link if their sets
+A document's set holds the hashes of its distinct windows of ``width`` words, five
+by default, with A-Z in lower case; fewer words make one window. Documents link if their sets
 have a Jaccard similarity of at least 0.8, and the groups are the connected
 components of those links.
 
@@ -35,7 +35,6 @@ from shoplens.llm.graph import connected_components
 from shoplens.llm.store import stored
 from shoplens.llm.words import mixed, span_hashes, text_slices, windows, word_bounds
 
-WINDOW = 4
 SIMILAR = 80  # per cent
 GAP, SPAN = 100 - SIMILAR, 100 + SIMILAR
 REGISTER_BITS = 8
@@ -47,12 +46,12 @@ LEAST_ESTIMATE = 0.62  # over five standard deviations below 0.8 for 256 registe
 BORROW = np.argsort(np.random.default_rng(17).random((REGISTERS, REGISTERS)), axis=1)
 
 
-def window_sets(texts: pa.Array):
+def window_sets(texts: pa.Array, width: int):
     """Yield the sorted distinct window hashes of each text."""
     for _, data, offsets in text_slices(texts):
         starts, stops, text = word_bounds(data, offsets)
         words = span_hashes(data, starts, stops, fold_case=True)
-        hashes, first = windows(words, text, WINDOW)
+        hashes, first = windows(words, text, width)
         ends = np.searchsorted(text[first], np.arange(len(offsets) - 1), "right")
         word_ends = np.searchsorted(text, np.arange(len(offsets) - 1), "right")
         begin = word = 0
@@ -81,22 +80,30 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-@F.arrow_udf(T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("key1", T.LongType()),
-                           T.StructField("key2", T.LongType()), T.StructField("registers", T.BinaryType())]))
-def sketched(texts: pa.Array) -> pa.Array:
-    sizes, keys, bits = [], [], []
-    for hashes in window_sets(texts):
-        sizes.append(len(hashes))
-        keys.append((hashes.sum(dtype=np.uint64), mixed(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
-        bits.append(registers(hashes).tobytes() if len(hashes) else None)
-    keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(bits, pa.binary())],
-                                      ["n_shingles", "key1", "key2", "registers"])
+SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("key1", T.LongType()),
+                       T.StructField("key2", T.LongType()), T.StructField("registers", T.BinaryType())])
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def shingle_set(texts: pa.Array) -> pa.Array:
-    return pa.array([hashes.view(np.int64) for hashes in window_sets(texts)], pa.list_(pa.int64()))
+def sketched(text: str, width: int) -> Column:
+    """Size, two check sums and registers of each text's set."""
+    @F.arrow_udf(SKETCH)
+    def sketch(texts: pa.Array) -> pa.Array:
+        sizes, keys, bits = [], [], []
+        for hashes in window_sets(texts, width):
+            sizes.append(len(hashes))
+            keys.append((hashes.sum(dtype=np.uint64), mixed(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
+            bits.append(registers(hashes).tobytes() if len(hashes) else None)
+        keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(bits, pa.binary())],
+                                          SKETCH.names)
+    return sketch(text)
+
+
+def shingle_set(text: str, width: int) -> Column:
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([hashes.view(np.int64) for hashes in window_sets(texts, width)], pa.list_(pa.int64()))
+    return shingles(text)
 
 
 @F.arrow_udf(T.DoubleType())
@@ -106,7 +113,7 @@ def estimated(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(((flat[0] == flat[1]).mean(1) - CHANCE) / (1 - CHANCE))
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     sketches = classes.select("class_id", "registers")
     likely = (pairs.join(sketches.withColumnsRenamed({"class_id": "a", "registers": "left"}), "a")
@@ -115,7 +122,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     likely = stored(likely, "likely-copies")
     ids = stored(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "likely-ids")
     sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(sets.select("doc_id", shingle_set("text").alias("shingles")), "likely-sets")
+    sets = stored(sets.select("doc_id", shingle_set("text", width).alias("shingles")), "likely-sets")
     both = (likely.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
             .join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b"))
     common = F.size(F.array_intersect("left", "right"))
@@ -150,7 +157,7 @@ def with_pivots(named: DataFrame, members: DataFrame, groups: DataFrame) -> Data
     return named.join(largest.join(typical, "main"), "bucket")
 
 
-def pairs_by_difference(named: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+def pairs_by_difference(named: DataFrame, groups: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Pairs (a, b) of different groups that may link, although no pivot links their groups.
 
     Let D be the windows in which a set and its pivot differ. Sets x and m link if
@@ -163,7 +170,7 @@ def pairs_by_difference(named: DataFrame, groups: DataFrame, docs: DataFrame) ->
     placed = stored(named.select("pivot", "class_id", "component").distinct(), "unsettled")
     ids = placed.select("class_id").union(placed.select("pivot")).distinct()
     texts = docs.select(F.col("doc_id").alias("class_id"), "text").join(ids, "class_id", "left_semi")
-    sets = stored(texts.dropDuplicates(["class_id"]).select("class_id", shingle_set("text").alias("shingles")), "unsettled-sets")
+    sets = stored(texts.dropDuplicates(["class_id"]).select("class_id", shingle_set("text", width).alias("shingles")), "unsettled-sets")
     main = groups.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
     apart = (placed.join(main, "pivot", "left").withColumn("main", F.coalesce("main", "pivot")).join(sets, "class_id").join(sets.withColumnsRenamed({"class_id": "pivot", "shingles": "base"}), "pivot")
              .withColumn("differing", F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")))
@@ -182,9 +189,9 @@ def pairs_by_difference(named: DataFrame, groups: DataFrame, docs: DataFrame) ->
     return distinct_pairs(pairs, F.col("class_id"), F.col("other_class_id"))
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
+def near_copy_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id of its group."""
-    sketches = stored(docs.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    sketches = stored(docs.select("doc_id", sketched("text", width).alias("s")).select("doc_id", "s.*"), "sketches")
     worded = sketches.filter("n_shingles > 0")
     first = F.min(F.struct("doc_id", "registers")).alias("first")
     classes = worded.groupBy("key1", "key2", "n_shingles").agg(first)
@@ -194,7 +201,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.min("class_id").alias("smallest"), F.count("*").alias("members")).filter("members > 1")
     members = stored(banded.join(shared, "bucket"), "buckets")
     stars = members.filter("class_id <> smallest").select(F.col("class_id").alias("a"), F.col("smallest").alias("b")).distinct()
-    links = stored(confirmed(stars, classes, docs), "links")
+    links = stored(confirmed(stars, classes, docs, width), "links")
     groups = connected_components(links)
 
     # Buckets of three and more may hide links between members that don't match the smallest.
@@ -202,10 +209,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     named = divided_buckets(members.filter("members > 2").select("bucket", "class_id"), groups)
     named = stored(with_pivots(named, members, groups), "pivots")
     pairs = named.filter("component <> main")
-    links = stored(links.union(confirmed(distinct_pairs(pairs, F.col("class_id"), F.col("pivot")), classes, docs)), "links")
+    links = stored(links.union(confirmed(distinct_pairs(pairs, F.col("class_id"), F.col("pivot")), classes, docs, width)), "links")
     groups = connected_components(links)
     named = divided_buckets(named.select("bucket", "class_id", "pivot"), groups)
-    more = stored(confirmed(pairs_by_difference(named, groups, docs), classes, docs), "links")
+    more = stored(confirmed(pairs_by_difference(named, groups, docs, width), classes, docs, width), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -7,12 +7,16 @@ and routes each query to its most probable parts; how many is set so that sample
 queries find the wanted share of their neighbours. Within those parts, every
 candidate is scored exactly in double precision.
 
+The number of parts grows with the square root of the table, as far as the
+sample can tell parts apart. A query goes on to its next probable parts until
+they hold enough candidates, so it gets fewer than asked for only if the whole
+table holds fewer.
+
 Parts are dealt out in blocks, so neither a large part nor many queries for one
 part meet in a task. Vectors that are null, zero, of another length than most,
-or hold a null or non-finite component take no part. Ties go to the smaller
-vec_id. With fewer candidates than asked for, all that the routed parts hold are
-returned; a table of at most one block is searched whole. Repeated rows of one
-vec_id count once.
+or hold a null or non-finite component take no part, nor do rows without a
+vec_id. Ties go to the smaller vec_id. Repeated rows of one vec_id count once.
+A table of fewer than two vectors gives an empty result.
 """
 
 from __future__ import annotations
@@ -73,9 +77,14 @@ def bisected(neighbours: np.ndarray, depth: int, rounds: int = 60) -> np.ndarray
     return part
 
 
+def depth_for(count: int, sample_rows: int) -> int:
+    """How often to halve a table of ``count`` vectors: once at least, while 32 sampled ones stay in a part."""
+    return max(1, int(min(np.log2(max(count, 1)) / 2 - 3, np.log2(sample_rows / 32))))
+
+
 def fitted(sample: np.ndarray, recall: float, k: int = 10, depth: int = 4, steps: int = 300) -> Router:
     """Fit parts and classifier to the sample; a fifth of it serves as queries to set the number of probes."""
-    parts = 1 << depth
+    parts, k = 1 << depth, min(k, len(sample) - 1)
     everyone = np.arange(len(sample))
     neighbours = nearest(sample, sample, k, everyone)
     part = bisected(neighbours, depth)
@@ -129,7 +138,7 @@ def best_in_block(k: int):
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows (vec_id, embedding) that can be compared, one per vec_id."""
     broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    whole = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(
+    whole = vectors.filter("vec_id is not null").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(
         F.col("embedding").isNotNull() & ~broken & F.exists("embedding", lambda x: x != 0))
     length = whole.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length").limit(1).collect()
     return whole.filter(F.size("embedding") == (length[0]["length"] if length else 0)).dropDuplicates(["vec_id"])
@@ -142,23 +151,29 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, sample
     """
     whole = stored(usable(vectors), "vectors")
     count = whole.count()
-    if count > BLOCK:
-        rows = whole.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toArrow()
-        router = fitted(matrix(rows.column(0).combine_chunks()), recall)
-    else:
-        router = Router(np.zeros((1, 1)), 1)
+    if count < 2:
+        return whole.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows = whole.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toArrow()
+    router = fitted(matrix(rows.column(0).combine_chunks()), recall, depth=depth_for(count, sample_rows))
     shared = whole.sparkSession.sparkContext.broadcast(router)
 
+    @F.arrow_udf("int")
+    def home(column: pa.Array) -> pa.Array:
+        return pa.array(shared.value.ranked(matrix(column))[:, 0].astype(np.int32))
+
+    base = stored(whole.withColumn("part", home("embedding")), "routed-vectors")
+    held = np.zeros(router.weights.shape[1], np.int64)
+    for row in base.groupBy("part").agg(F.count("*").alias("n")).collect():  # one row per part
+        held[row["part"]] = row["n"]
+
     @F.arrow_udf("array<int>")
     def route(column: pa.Array) -> pa.Array:
-        r = shared.value
-        if r.weights.shape[1] == 1:
-            return pa.array([[0]] * len(column), pa.list_(pa.int32()))
-        return pa.array(list(r.ranked(matrix(column))[:, :r.probes].astype(np.int32)), pa.list_(pa.int32()))
-
-    routed = stored(whole.withColumn("parts", route("embedding")), "routed-vectors")
-    base = routed.withColumn("part", F.element_at("parts", 1)).drop("parts")
-    asked = routed.filter(is_query).withColumn("part", F.explode("parts")).drop("parts")
+        ranked = shared.value.ranked(matrix(column)).astype(np.int32)
+        # The query itself may be among the vectors of its parts.
+        short = (np.cumsum(held[ranked], 1) < k + 1).sum(1) + 1
+        return pa.array([row[:max(n, shared.value.probes)] for row, n in zip(ranked, short, strict=True)], pa.list_(pa.int32()))
+
+    asked = stored(base.filter(is_query).withColumn("part", F.explode(route("embedding"))), "routed-queries")
     # One row per part says into how many blocks its vectors and its queries go.
     blocks = lambda rows, name: rows.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     sizes = F.broadcast(stored(blocks(base, "blocks").join(blocks(asked, "query_blocks"), "part"), "part-sizes"))

@@ -8,7 +8,8 @@ documents even out the shards, unlinked ones first.
 What reaches the caller is bounded by the number of shards and lots, not by the
 documents. A link that holds more than a shard's share of all bytes is spread
 over several shards. Documents with a null link have no neighbours. Repeated
-rows land in one lot. An empty table gives an empty result.
+rows land in one lot. An empty table gives an empty result. Columns named shard
+or slot are replaced, all others stay.
 """
 
 from __future__ import annotations
@@ -109,6 +110,9 @@ def propagated(items: DataFrame, n_shards: int, rounds: int, slack: float) -> Da
 def balanced_shards(docs: DataFrame, n_shards: int = 8, rounds: int = 6, slack: float = 0.05) -> DataFrame:
     """Add ``shard`` and ``slot``, its place in the shard from 0, to ``docs`` (doc_id, size, link and others)."""
     spark = docs.sparkSession
+    # Other columns have neutral names meanwhile, so that they can't clash.
+    others = {c: f"other_{i}" for i, c in enumerate(docs.drop("doc_id", "size", "link", "shard", "slot").columns)}
+    docs = docs.select("doc_id", "size", "link", *(F.col(f"`{old}`").alias(new) for old, new in others.items()))
     items = stored(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")), "items")
     linked = propagated(items.select("doc_id", "size", "link", "shard"), n_shards, rounds, slack)
     moved = linked.select("doc_id", F.col("shard").alias("new_shard")).distinct()
@@ -127,4 +131,6 @@ def balanced_shards(docs: DataFrame, n_shards: int = 8, rounds: int = 6, slack:
     counts = even.groupBy("shard", "lot").agg(F.count("*").alias("n"))
     before = counts.select("shard", "lot", (F.sum("n").over(order) - F.col("n")).alias("before"))
     place = F.row_number().over(Window.partitionBy("shard", "lot").orderBy("doc_id"))
-    return even.withColumn("place", place).join(F.broadcast(before), ["shard", "lot"]).withColumn("slot", F.col("before") + F.col("place") - 1).drop("place", "before", "lot")
+    placed = even.withColumn("place", place).join(F.broadcast(before), ["shard", "lot"])
+    return placed.select("doc_id", "size", "link", *(F.col(new).alias(old) for old, new in others.items()),
+                         "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
