@@ -9,7 +9,7 @@ explicitly at-least-once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -116,28 +116,3 @@ def deliver_buffered(df: DataFrame, client_factory: Callable, threshold: int = 1
         buf.flush()
 
     _for_each_partition(df, client_factory, write)
-
-
-def delivery_log(batches: Iterator, threshold: int = 10):
-    """``mapInPandas`` body: group each task's rows by ``threshold`` and report each
-    delivered group (task-local group number, size, first and last seq)."""
-    import pandas as pd
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId() if TaskContext.get() else 0
-    groups: list[dict] = []
-
-    def send(rows):
-        groups.append({"task_partition": part, "group_no": len(groups), "rows": len(rows),
-                       "first_seq": rows[0], "last_seq": rows[-1]})
-
-    buf = BufferedDelivery(send, threshold)
-    for pdf in batches:
-        for s in pdf["seq"].tolist():
-            buf.add(s)
-        if groups:
-            yield pd.DataFrame(groups)
-            groups.clear()
-    buf.flush()
-    if groups:
-        yield pd.DataFrame(groups)
