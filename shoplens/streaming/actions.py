@@ -104,7 +104,7 @@ class LoginContextJob(_TopicJob):
         actions, logins = self._topic(action_folder), self._topic(login_folder, eventType="STRING")
         events = _events(actions, ACTION, "action", F.lit(None).cast("string")).unionByName(
             _events(logins, LOGIN, "eventType", text_field(F.col("record"), "ipAddress")))
-        context = follow_in_order(events, "user_id", EVENT, 4, "name STRING, address STRING, login_ms BIGINT, failures BIGINT", CONTEXT_SCHEMA, _latest_login)
+        context = follow_in_order(events, "user_id", EVENT, 4, CONTEXT_SCHEMA, _latest_login)
         return [self._start(context, "context", available_now), self._quarantine([actions, logins], available_now)]
 
     def context(self) -> DataFrame:
@@ -127,7 +127,7 @@ class RuleAlertJob(_TopicJob):
     def start(self, action_folder: str, rule_folder: str, available_now: bool = False) -> list[StreamingQuery]:
         actions = self._topic(action_folder)
         events = _events(actions, ACTION, "action", F.lit(None).cast("string"))
-        pairs = follow_in_order(events, "user_id", EVENT, 4, "name STRING", PAIR_SCHEMA, _consecutive)
+        pairs = follow_in_order(events, "user_id", EVENT, 4, PAIR_SCHEMA, _consecutive)
         rules = self._landing(rule_folder, RULE_SCHEMA).where("rule_id IS NOT NULL").select(
             F.col("action1").alias("first_action"), F.col("action2").alias("second_action"), F.unix_micros("effective_from").alias("at"), "rule_id")
         both = pairs.unionByName(rules, allowMissingColumns=True)

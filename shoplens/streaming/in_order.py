@@ -1,21 +1,23 @@
 """State per key on a stream that takes each key's rows in order, whatever batch brings them.
 
 Rows wait in Spark's state store until the watermark has passed them: from then on no
-earlier row can arrive.  An event-time timer then hands them over in order, together
-with what is remembered of the key.  So neither the cut into batches nor a restart
-changes the results.  Rows that come later than the watermark's delay are dropped by
+earlier row can arrive.  They are then handed over in order, together with what is
+remembered of the key.  So neither the cut into batches nor a restart changes the
+results.  Keys share ``SLOTS`` slots, and a slot's state is one JSON text that travels
+with its rows, because a call for each key takes longer than the work itself.  Rows that come later than the watermark's delay are dropped by
 Spark, so the delay has to cover the lateness of the source.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
-from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,7 +27,7 @@ Follow = Callable[[tuple | None, list[tuple], int], tuple[tuple, list[tuple], in
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:
-    """A session on the same cluster whose streams keep their state in RocksDB, as timers need."""
+    """A session on the same cluster whose streams keep their state in RocksDB, so it may outgrow memory."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
@@ -33,58 +35,58 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-class InOrder(StatefulProcessor):
+SLOTS = 1024
+
+
+def slot_of(key: str) -> Column:
+    """Number of the slot whose state holds the key."""
+    return F.pmod(F.hash(key), F.lit(SLOTS))
+
+
+class InOrder:
     """Calls ``follow`` with each key's rows in order of their first ``order`` columns.
 
     The first column is the time in microseconds.  Of rows that agree in all order
     columns one counts.  Rows without a key only move the watermark.
     """
 
-    def __init__(self, row: str, order: int, memory: str, output: list[str], follow: Follow):
-        self.row, self.order, self.memory_schema, self.output, self.follow = row, order, memory, output, follow
-        self.columns = T.StructType.fromDDL(row).names
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", self.row)
-        self.memory = handle.getValueState("memory", self.memory_schema)
-
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        if key[0] is None:
-            return iter(())
-        new = []
-        for frame in rows:
-            columns = [frame[c].astype(object).where(frame[c].notna(), None).tolist() for c in self.columns]
-            new += zip(*columns, strict=True)
-        self.waiting.appendList(new)
-        self._look_at(min(row[0] for row in new))
-        return iter(())
-
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
-        until = timerValues.getCurrentWatermarkInMs() * 1000
-        rows = {row[:self.order]: tuple(row) for row in self.waiting.get()} if self.waiting.exists() else {}
-        ready = [rows[at] for at in sorted(rows) if at[0] <= until]
-        later = [row for at, row in rows.items() if at[0] > until]
-        memory, found, again = self.follow(self.memory.get() if self.memory.exists() else None, ready, until)
-        self.memory.update(memory)
-        if later:
-            self.waiting.put(later)
-            again = min(again or later[0][0], *(row[0] for row in later))
-        else:
-            self.waiting.clear()
-        if again is not None:
-            self._look_at(again)
+    def __init__(self, columns: list[str], order: int, output: list[str], follow: Follow):
+        self.columns, self.order, self.output, self.follow = columns, order, output, follow
+
+    def __call__(self, slot: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # By key: memory, waiting rows by order columns, and the time to look again.
+        keys = {key: (memory and tuple(memory), {tuple(row[:self.order]): tuple(row) for row in rows}, again)
+                for key, memory, rows, again in (json.loads(state.get[0]) if state.exists else ())}
+        if not state.hasTimedOut:
+            for frame in frames:
+                for key, *row in plain_rows(frame, self.columns):
+                    if key is not None:
+                        keys.setdefault(key, (None, {}, None))[1][tuple(row[:self.order])] = tuple(row)
+        if not keys:
+            return
+        watermark, found, looks = state.getCurrentWatermarkMs(), [], []
+        until = watermark * 1000
+        for key, (memory, rows, again) in keys.items():
+            ready = sorted(at for at in rows if at[0] <= until) if watermark > 0 else []
+            if ready or again is not None and again <= until:
+                memory, new, again = self.follow(memory, [rows.pop(at) for at in ready], until)
+                found += [(key, *row) for row in new]
+                keys[key] = memory, rows, again
+            looks += [at for at in (again, min(rows)[0] if rows else None) if at is not None]
+        state.update((json.dumps([(key, memory, list(rows.values()), again) for key, (memory, rows, again) in keys.items()]),))
+        if looks:
+            state.setTimeoutTimestamp(max(-(-min(looks) // 1000), watermark + 1))
         if found:
-            yield pd.DataFrame([(*key, *row) for row in found], columns=self.output, dtype=object)
+            yield pd.DataFrame(found, columns=self.output, dtype=object)
 
-    def _look_at(self, micros: int) -> None:
-        self.handle.registerTimer(-(-micros // 1000))
 
-    def close(self) -> None:
-        pass
+def plain_rows(frame: pd.DataFrame, columns: list[str]) -> Iterator[tuple]:
+    """The frame's rows as tuples of Python values, with None for nulls."""
+    values = [frame[c] for c in columns]
+    return zip(*(v.astype(object).where(v.notna(), None).tolist() if v.hasnans else v.tolist() for v in values), strict=True)
 
 
-def follow_in_order(rows: DataFrame, key: str, row: str, order: int, memory: str, output: str, follow: Follow) -> DataFrame:
+def follow_in_order(rows: DataFrame, key: str, row: str, order: int, output: str, follow: Follow) -> DataFrame:
     """Output rows (key first) of ``follow`` over a stream with a watermark."""
-    processor = InOrder(row, order, memory, T.StructType.fromDDL(output).names, follow)
-    return rows.groupBy(key).transformWithStateInPandas(processor, output, "append", "eventTime")
+    step = InOrder([key, *T.StructType.fromDDL(row).names], order, T.StructType.fromDDL(output).names, follow)
+    return rows.withColumn("slot", slot_of(key)).groupBy("slot").applyInPandasWithState(step, output, "state STRING", "append", GroupStateTimeout.EventTimeTimeout)

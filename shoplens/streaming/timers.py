@@ -15,13 +15,13 @@ OUTPUT_SCHEMA = "user_name STRING, kind STRING, clicks BIGINT, ms BIGINT"
 
 
 def follow_clicks(memory: tuple | None, rows: list[tuple], until: int, interval_ms: int, every: int) -> tuple[tuple, list[tuple], int | None]:
-    """Memory: clicks so far, the sum of their times as text (it outgrows 64 bits) and the pending timer.
+    """Memory: clicks so far, the sum of their times and the pending timer.
 
     A click starts a timer of ``interval_ms`` if none is pending.  When it fires, the
     clicks so far are emitted.  Every ``every``-th click emits the mean time so far.
     """
-    clicks, total, fires = memory or (0, "0", None)
-    total, found = int(total), []
+    clicks, total, fires = memory or (0, 0, None)
+    found = []
     for at, _ in rows:
         ms = at // 1000
         if fires is not None and ms > fires:
@@ -35,7 +35,7 @@ def follow_clicks(memory: tuple | None, rows: list[tuple], until: int, interval_
     if fires is not None and fires * 1000 <= until:
         found.append(("timer", clicks, fires))
         fires = None
-    return (clicks, str(total), fires), found, None if fires is None else fires * 1000
+    return (clicks, total, fires), found, None if fires is None else fires * 1000
 
 
 class ClickStateJob:
@@ -52,7 +52,7 @@ class ClickStateJob:
     def start(self, folder: str, available_now: bool = False) -> StreamingQuery:
         clicks = self.spark.readStream.schema(CLICK_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(folder)
         timed = clicks.select("user_name", "seq", F.timestamp_millis("ts_ms").alias("ts"), (F.col("ts_ms") * 1000).alias("at"))
-        rows = follow_in_order(timed.withWatermark("ts", self.delay), "user_name", "at BIGINT, seq BIGINT", 2, "clicks BIGINT, total STRING, fires BIGINT", OUTPUT_SCHEMA, self.follow)
+        rows = follow_in_order(timed.withWatermark("ts", self.delay), "user_name", "at BIGINT, seq BIGINT", 2, OUTPUT_SCHEMA, self.follow)
         writer = rows.writeStream.format("parquet").option("path", f"{self.root}/rows").option("checkpointLocation", f"{self.root}/checkpoint")
         return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")).start()
 

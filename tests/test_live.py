@@ -1,10 +1,12 @@
 """Stream jobs over replayed tables equal their reference SQL, whatever the cut into batches."""
 
+import pandas as pd
 import pytest
 
 from shoplens.plans import live
 from shoplens.sinks.files import committed_partitions
 from shoplens.streaming.actions import LoginContextJob, RuleAlertJob, decode_records
+from shoplens.streaming.in_order import InOrder
 from shoplens.streaming.partitions import HourlyPartitionJob
 from shoplens.streaming.timers import follow_clicks
 from shoplens.testing.compare import diff
@@ -103,3 +105,33 @@ def test_hours_are_registered_once_complete(spark, scratch):
     again = HourlyPartitionJob(spark, f"{scratch}/orders", "orders_by_test_hour", "user_id INT")
     again.commit()
     assert seen() == [("00", 1), ("00", 2), ("00", 4)]
+
+
+class Slot:
+    """Stands in for a slot's state."""
+
+    def __init__(self):
+        self.exists, self.hasTimedOut, self.get, self.watermark, self.looks = False, False, None, 0, None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.exists, self.get, self.looks = True, value, None
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.watermark
+        self.looks = at
+
+
+def test_keys_of_a_slot_wait_and_continue_apart():
+    """Made-up rows of two users arrive out of order, in two batches."""
+    step = InOrder(["user", "at", "n"], 2, ["user", "seen"], lambda memory, rows, until: (((memory or ("",))[0] + "".join(str(n) for _, n in rows),), [((memory or ("",))[0] + "".join(str(n) for _, n in rows),)], None))
+    frame = lambda *rows: iter([pd.DataFrame(rows, columns=["user", "at", "n"])])
+    slot = Slot()
+    assert list(step((0,), frame(("a", 3000, 2), ("b", 1000, 5), ("a", 2000, 1), (None, 9000, 9)), slot)) == [] and slot.looks == 1
+    slot.watermark = 3
+    assert list(next(step((0,), frame(("a", 8000, 3)), slot)).itertuples(index=False, name=None)) == [("a", "12"), ("b", "5")]
+    assert slot.looks == 8
+    slot.watermark, slot.hasTimedOut = 9, True
+    assert list(next(step((0,), iter(()), slot)).itertuples(index=False, name=None)) == [("a", "123")] and slot.looks is None
