@@ -13,14 +13,14 @@ order.  Undecodable records go to a quarantine table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.timekeys import GRAINS, period_key
 from ..operators import envelope as E
@@ -28,7 +28,7 @@ from ..operators import traffic as T
 from ..sinks.counters import CounterStore
 from ..sources.topics import POSITION, stream_landing
 from .clicks import LatestPerKey
-from .in_order import stateful_session
+from .in_order import plain_rows, slot_of, stateful_session
 from .state import BatchTable
 
 DIMENSIONS = ["channel_id", "country", "province", "city", "network", "browser"]
@@ -59,45 +59,34 @@ def moved_credits(before: dict[str, tuple], after: dict[str, tuple], grains: dic
     return moved
 
 
-class FirstVisits(StatefulProcessor):
-    """Keeps a user's first visits, and tells which credits move when visits arrive."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.firsts = handle.getMapState("firsts", "period STRING", VISIT)
-        self.last = handle.getValueState("last", "at BIGINT")
-
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        (user,), visits, found = key, [], []
-        for frame in rows:
-            batch = list(zip(*(frame[c].tolist() for c in VISIT_COLUMNS), strict=True))
-            visits += batch
-            found += [(user, "visit", None, None, count, None, *visit) for count, visit in zip(frame["count"].tolist(), batch, strict=True)]
-        earliest, grains = {"": min(visits)}, {}
-        for visit in visits:
-            for grain, period in periods(visit[0]).items():
-                earliest[period] = min(visit, earliest.get(period, visit))
-                grains[period] = grain
-        first_ever = self._known("")
-        if first_ever:  # its periods change if it is no longer the first one
-            grains |= {period: grain for grain, period in periods(first_ever[0]).items()}
-        before = {period: first for period in grains if (first := self._known(period))} | ({"": first_ever} if first_ever else {})
-        after = {**before, **{period: min(first, before.get(period, first)) for period, first in earliest.items()}}
-        for period, first in after.items():
-            if before.get(period) != first:
-                self.firsts.updateValue((period,), first)
-        found += [(user, kind, grain, is_new, 0, None, *visit) for kind, grain, is_new, visit in moved_credits(before, after, grains)]
-        last = max(visits)[0]
-        if self.last.exists():
-            last = max(last, self.last.get()[0])
-        self.last.update((last,))
-        found.append((user, "span", None, None, 0, last, *after[""]))
-        yield pd.DataFrame(found, columns=CHANGE_COLUMNS, dtype=object)
-
-    def _known(self, period: str) -> tuple | None:
-        return tuple(self.firsts.getValue((period,))) if self.firsts.containsKey((period,)) else None
-
-    def close(self) -> None:
-        pass
+def changes_of_user(user: int, visits: list[tuple], known: dict[str, list], last: int | None) -> tuple[list[tuple], dict[str, tuple], int]:
+    """The credits that move when visits arrive and the user's span, then the first visits by period and the last time."""
+    earliest, grains = {"": min(visits)}, {}
+    for visit in visits:
+        for grain, period in periods(visit[0]).items():
+            earliest[period] = min(visit, earliest.get(period, visit))
+            grains[period] = grain
+    if known:  # the periods of the first visit ever change if it is no longer the first one
+        grains |= {period: grain for grain, period in periods(known[""][0]).items()}
+    before = {period: tuple(known[period]) for period in ("", *grains) if period in known}
+    after = {**before, **{period: min(first, before.get(period, first)) for period, first in earliest.items()}}
+    last = max(visits)[0] if last is None else max(last, max(visits)[0])
+    found = [(user, kind, grain, is_new, 0, None, *visit) for kind, grain, is_new, visit in moved_credits(before, after, grains)]
+    return [*found, (user, "span", None, None, 0, last, *after[""])], known | after, last
+
+
+def first_visits(slot: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keeps the first visits by period and the time of the last one for each user of a slot."""
+    users, arrived, found = json.loads(state.get[0]) if state.exists else {}, {}, []
+    for frame in frames:
+        for user, count, *visit in plain_rows(frame, ["user_id", "count", *VISIT_COLUMNS]):
+            arrived.setdefault(user, []).append(tuple(visit))
+            found.append((user, "visit", None, None, count, None, *visit))
+    for user, visits in arrived.items():
+        changes, *users[str(user)] = changes_of_user(user, visits, *users.get(str(user), ({}, None)))
+        found += changes
+    state.update((json.dumps(users),))
+    yield pd.DataFrame(found, columns=CHANGE_COLUMNS, dtype=object)
 
 
 def deltas(changes: DataFrame) -> DataFrame:
@@ -154,7 +143,7 @@ class TrafficStreamJob:
         if copies_within is None:
             source = source.dropDuplicates(POSITION)
         visits = E.parse_envelopes(source).where("reason IS NULL").select("user_id", "count", F.unix_micros("event_time").alias("at"), *POSITION, *DIMENSIONS)
-        changes = visits.groupBy("user_id").transformWithStateInPandas(FirstVisits(), CHANGE, "append", "none")
+        changes = visits.withColumn("slot", slot_of("user_id")).groupBy("slot").applyInPandasWithState(first_visits, CHANGE, "state STRING", "append", GroupStateTimeout.NoTimeout)
         bad = E.parse_envelopes(landing(None)).where("reason IS NOT NULL").select(*POSITION, "value", "reason")
         writer = (changes.unionByName(bad, allowMissingColumns=True).writeStream
                   .option("checkpointLocation", checkpoint).foreachBatch(self.process))

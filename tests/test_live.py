@@ -9,6 +9,7 @@ from shoplens.streaming.actions import LoginContextJob, RuleAlertJob, decode_rec
 from shoplens.streaming.in_order import InOrder
 from shoplens.streaming.partitions import HourlyPartitionJob
 from shoplens.streaming.timers import follow_clicks
+from shoplens.streaming.traffic import VISIT_COLUMNS, first_visits
 from shoplens.testing.compare import diff
 
 JOBS = [
@@ -135,3 +136,12 @@ def test_keys_of_a_slot_wait_and_continue_apart():
     assert slot.looks == 8
     slot.watermark, slot.hasTimedOut = 9, True
     assert list(next(step((0,), iter(()), slot)).itertuples(index=False, name=None)) == [("a", "123")] and slot.looks is None
+
+
+def test_first_visits_of_a_slot_are_kept_by_user():
+    """Made-up visits of two users: an earlier one of the first user takes over its credits."""
+    visits = lambda *rows: iter([pd.DataFrame([(u, 1, at, 0, at, 1, "c", "p", "t", "n", "b") for u, at in rows], columns=["user_id", "count", *VISIT_COLUMNS])])
+    slot = Slot()
+    kinds = lambda frame: sorted((r.user_id, r.kind, r.grain) for r in frame.itertuples() if r.kind in ("gained", "lost"))
+    assert kinds(next(first_visits((0,), visits((1, 50), (2, 60)), slot))) == [(u, "gained", g) for u in (1, 2) for g in ("day", "hour", "month")]
+    assert kinds(next(first_visits((0,), visits((1, 40), (2, 70)), slot))) == [(1, k, g) for k in ("gained", "lost") for g in ("day", "hour", "month")]
