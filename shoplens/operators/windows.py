@@ -1,12 +1,14 @@
 """Event-time windows: tumbling, hopping (sliding) and cumulating counts.
 
 Windows are half-open ``[start, end)`` and aligned to the epoch, as Spark's
-``window`` is.  Counting is a partial aggregation, so hot keys are combined on
-the map side before the shuffle.
+``window`` is.  Short windows hold few rows of a key, so combining before the shuffle
+saves next to nothing and keeps a group in memory for almost every row.  Per-key counts
+of stored tables therefore shuffle first, into tasks of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.timekeys import millis_to_ts
 
 
+ROWS_PER_TASK = 1 << 20
+
+
 def _with_ts(df: DataFrame, ts_ms: str) -> DataFrame:
     return df.withColumn("_ts", millis_to_ts(ts_ms))
 
@@ -30,7 +35,11 @@ def window_counts(df: DataFrame, keys: Sequence[str], size: str, slide: str | No
     timed = _with_ts(df, ts_ms)
     if watermark:
         timed = timed.withWatermark("_ts", watermark)
-    return (timed.groupBy(*keys, w.alias("w")).agg(F.count(F.lit(1)).alias(out))
+    placed = timed.select(*keys, "_ts") if df.isStreaming else timed.select(*keys, w.alias("w"))
+    if not df.isStreaming:
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+        placed, w = placed.repartition(tasks, *keys, "w"), F.col("w")
+    return (placed.groupBy(*keys, w.alias("w")).agg(F.count(F.lit(1)).alias(out))
             .select(*keys, F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), out))
 

@@ -16,3 +16,11 @@ def test_one_extreme_time_leaves_buckets_even(spark):
     assert [n for _, n in busy] == list(range(1, len(busy) + 1))
     highest = ordered.prefix_max(clicks, "seq", F.col("ts_ms"), "before").orderBy("seq").collect()
     assert highest[0]["before"] is None and all(r["before"] == 1_700_000_000_000 + (r["seq"] - 1 if r["seq"] != 8 else 6) for r in highest[1:])
+
+
+def test_window_counts_split_into_tasks_of_bounded_size(spark, monkeypatch):
+    from shoplens.operators import windows
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 10)
+    clicks = spark.range(1000).selectExpr("concat('u', id) AS user_name", "id * 5000 AS ts_ms")
+    counts = windows.window_counts(clicks, ["user_name"], "10 seconds", "5 seconds")
+    assert counts.rdd.getNumPartitions() == 100 and counts.count() == 2000
