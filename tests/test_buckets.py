@@ -24,3 +24,11 @@ def test_window_counts_split_into_tasks_of_bounded_size(spark, monkeypatch):
     clicks = spark.range(1000).selectExpr("concat('u', id) AS user_name", "id * 5000 AS ts_ms")
     counts = windows.window_counts(clicks, ["user_name"], "10 seconds", "5 seconds")
     assert counts.rdd.getNumPartitions() == 100 and counts.count() == 2000
+
+
+def test_buckets_of_the_whole_table_are_small(spark, monkeypatch):
+    from shoplens.operators import ordered
+    asked = []
+    monkeypatch.setattr(ordered, "bucket_bounds", lambda df, order, rows: asked.append(rows) or [50])
+    rows = ordered.prefix_max(spark.range(100), "id", ordered.F.col("id"), "m", inclusive=True)
+    assert rows.where("m = id").count() == 100 and asked == [1 << 18]
