@@ -387,3 +387,14 @@ def test_branch_and_shard_outputs(spark, clicks, scratch):
         {"first": 3, "second": 5, "main": 4}
     shards = P.assign_shards(clicks)
     assert sorted(r["round_robin_shard"] for r in shards.collect()) == [0] * 4 + [1] * 4 + [2] * 4
+
+
+def test_pairs_of_one_busy_user_are_made_by_many_tasks(spark):
+    """Made-up rows: one user has almost all of them, and two have a row on one side only."""
+    a = spark.range(5000).selectExpr("if(id < 4990, 'busy', concat('u', id)) AS key", "id AS a").coalesce(1)
+    b = spark.range(4995).selectExpr("if(id < 4500, 'busy', concat('u', id)) AS key", "id AS b").coalesce(1)
+    pairs = J.history_join(a, b, "key")
+    by_task = [r["n"] for r in pairs.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()]
+    assert pairs.columns == ["key", "a", "b"] and sum(by_task) == 4990 * 4500 + 5
+    assert max(by_task) < 0.6 * sum(by_task)
+    assert pairs.where("a % 499 = 0 AND b % 450 = 0").distinct().count() == 10 * 10
