@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions import with_evaluated
-from ..functions.strict_json import has_type, integer_field, json_object, text_field
+from ..functions.strict_json import has_type, integer_field, text_field, with_json_object
 from .in_order import follow_in_order, stateful_session
 from .state import BatchTable
 
@@ -28,7 +27,7 @@ LOGIN, ACTION = 0, 1  # of equal broker times, logins come first
 
 def decode_records(landing: DataFrame, required: dict[str, str]) -> DataFrame:
     """Add ``record``, the decoded value, and ``reason``, which is null if all required fields have their types."""
-    parsed = with_evaluated(landing, record=json_object(F.col("value")))
+    parsed = with_json_object(landing, "record", "value")
     reason = F.when(F.col("value").isNull(), "null value").when(F.col("record").isNull(), "not a JSON object")
     for field, kind in required.items():
         reason = reason.when(~has_type(F.col("record"), field, kind), f"no {kind.lower()} {field}")

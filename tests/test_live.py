@@ -50,6 +50,11 @@ def test_only_whole_objects_with_typed_fields_decode(spark):
         8: "not a JSON object", 9: "no bigint timestamp"}
 
 
+def test_each_value_is_parsed_once(spark):
+    found = decode_records(landing(spark, RECORDS), {"userId": "STRING", "timestamp": "BIGINT"})
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_undecodable_records_go_to_quarantine_once(spark, scratch):
     landing(spark, RECORDS + [RECORDS[6]]).write.parquet(f"{scratch}/actions")
     landing(spark, []).write.parquet(f"{scratch}/logins")
