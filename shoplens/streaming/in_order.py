@@ -3,9 +3,11 @@
 Rows wait in Spark's state store until the watermark has passed them: from then on no
 earlier row can arrive.  They are then handed over in order, together with what is
 remembered of the key.  So neither the cut into batches nor a restart changes the
-results.  Keys share ``SLOTS`` slots, and a slot's state is one JSON text that travels
-with its rows, because a call for each key takes longer than the work itself.  Rows that come later than the watermark's delay are dropped by
-Spark, so the delay has to cover the lateness of the source.
+results.  Keys share ``SLOTS`` slots, whose state travels with their rows as JSON texts,
+because a call for each key takes longer than the work itself.  The texts are read only
+once a row or a key is due; until then new rows are appended unread.  Rows that come
+later than the watermark's delay are dropped by Spark, so the delay has to cover the
+lateness of the source.
 """
 
 from __future__ import annotations
@@ -54,39 +56,57 @@ class InOrder:
         self.columns, self.order, self.output, self.follow = columns, order, output, follow
 
     def __call__(self, slot: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # By key: memory, waiting rows by order columns, and the time to look again.
-        keys = {key: (memory and tuple(memory), {tuple(row[:self.order]): tuple(row) for row in rows}, again)
-                for key, memory, rows, again in (json.loads(state.get[0]) if state.exists else ())}
-        if not state.hasTimedOut:
-            for frame in frames:
-                for key, *row in plain_rows(frame, self.columns):
-                    if key is not None:
-                        keys.setdefault(key, (None, {}, None))[1][tuple(row[:self.order])] = tuple(row)
-        if not keys:
-            return
-        watermark, found, looks = state.getCurrentWatermarkMs(), [], []
+        # Memory and time to look again by key, waiting rows column by column, and the first time that anything is due.
+        memories, waiting, due = state.get if state.exists else ("[]", "", None)
+        watermark = state.getCurrentWatermarkMs()
         until = watermark * 1000
-        for key, (memory, rows, again) in keys.items():
-            ready = sorted(at for at in rows if at[0] <= until) if watermark > 0 else []
-            if ready or again is not None and again <= until:
-                memory, new, again = self.follow(memory, [rows.pop(at) for at in ready], until)
-                found += [(key, *row) for row in new]
-                keys[key] = memory, rows, again
-            looks += [at for at in (again, min(rows)[0] if rows else None) if at is not None]
-        state.update((json.dumps([(key, memory, list(rows.values()), again) for key, (memory, rows, again) in keys.items()]),))
-        if looks:
-            state.setTimeoutTimestamp(max(-(-min(looks) // 1000), watermark + 1))
+        for frame in () if state.hasTimedOut else frames:
+            frame = frame[frame[self.columns[0]].notna()]
+            if len(frame):
+                waiting += ("," if waiting else "") + json.dumps([plain_values(frame[c]) for c in self.columns])
+                first = int(frame[self.columns[1]].min())
+                due = first if due is None else min(due, first)
+        if not waiting and memories == "[]":
+            return
+        found = []
+        if watermark > 0 and due is not None and due <= until:
+            memories, waiting, due = self.advance(memories, waiting, until, found)
+        state.update((memories, waiting, due))
+        if due is not None:
+            state.setTimeoutTimestamp(max(-(-due // 1000), watermark + 1))
         if found:
             yield pd.DataFrame(found, columns=self.output, dtype=object)
 
+    def advance(self, memories: str, waiting: str, until: int, found: list[tuple]) -> tuple[str, str, int | None]:
+        """Hand over all rows up to ``until``, add what comes of them to ``found``, and return the new state."""
+        known = {key: (memory, again) for key, memory, again in json.loads(memories)}
+        ready, later = {}, []
+        for columns in json.loads(f"[{waiting}]"):
+            for row in zip(*columns, strict=True):
+                if row[1] <= until:
+                    ready.setdefault(row[0], {})[row[1:self.order + 1]] = row[1:]
+                else:
+                    later.append(row)
+        for key in [*ready, *(k for k, (_, again) in known.items() if again is not None and again <= until and k not in ready)]:
+            memory, rows = known.get(key, (None,))[0], ready.get(key, {})
+            memory, new, again = self.follow(memory and tuple(memory), [rows[at] for at in sorted(rows)], until)
+            found += [(key, *row) for row in new]
+            known[key] = memory, again
+        looks = [row[1] for row in later] + [again for _, again in known.values() if again is not None]
+        return json.dumps([(key, *kept) for key, kept in known.items()]), json.dumps([*zip(*later, strict=True)]) if later else "", min(looks, default=None)
+
+
+def plain_values(column: pd.Series) -> list:
+    """The column's values as Python values, with None for nulls."""
+    return column.astype(object).where(column.notna(), None).tolist() if column.hasnans else column.tolist()
+
 
 def plain_rows(frame: pd.DataFrame, columns: list[str]) -> Iterator[tuple]:
     """The frame's rows as tuples of Python values, with None for nulls."""
-    values = [frame[c] for c in columns]
-    return zip(*(v.astype(object).where(v.notna(), None).tolist() if v.hasnans else v.tolist() for v in values), strict=True)
+    return zip(*(plain_values(frame[c]) for c in columns), strict=True)
 
 
 def follow_in_order(rows: DataFrame, key: str, row: str, order: int, output: str, follow: Follow) -> DataFrame:
     """Output rows (key first) of ``follow`` over a stream with a watermark."""
     step = InOrder([key, *T.StructType.fromDDL(row).names], order, T.StructType.fromDDL(output).names, follow)
-    return rows.withColumn("slot", slot_of(key)).groupBy("slot").applyInPandasWithState(step, output, "state STRING", "append", GroupStateTimeout.EventTimeTimeout)
+    return rows.withColumn("slot", slot_of(key)).groupBy("slot").applyInPandasWithState(step, output, "memories STRING, waiting STRING, due BIGINT", "append", GroupStateTimeout.EventTimeTimeout)

@@ -143,6 +143,16 @@ def test_keys_of_a_slot_wait_and_continue_apart():
     assert list(next(step((0,), iter(()), slot)).itertuples(index=False, name=None)) == [("a", "123")] and slot.looks is None
 
 
+def test_rows_wait_unread_until_one_is_due():
+    """Made-up state texts that can't be read: as long as nothing is due, a new row is only appended."""
+    slot = Slot()
+    slot.update(("unreadable", "unreadable", 5000))
+    slot.watermark = 4
+    step = InOrder(["user", "at", "n"], 2, ["user", "seen"], None)
+    assert list(step((0,), iter([pd.DataFrame([("a", 9000, 1)], columns=["user", "at", "n"])]), slot)) == []
+    assert slot.get == ("unreadable", 'unreadable,[["a"], [9000], [1]]', 5000) and slot.looks == 5
+
+
 def test_first_visits_of_a_slot_are_kept_by_user():
     """Made-up visits of two users: an earlier one of the first user takes over its credits."""
     visits = lambda *rows: iter([pd.DataFrame([(u, 1, at, 0, at, 1, "c", "p", "t", "n", "b") for u, at in rows], columns=["user_id", "count", *VISIT_COLUMNS])])
